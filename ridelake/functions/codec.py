@@ -27,16 +27,21 @@ def encode_line(line: Column) -> Column:
     return F.encode(json_string_literal(once), "UTF-8")
 
 
+# One JSON string literal and nothing else, JSON white space allowed around it.
+# Possessive quantifiers keep the match linear and free of backtracking.
+JSON_STRING_LITERAL = (
+    r'^[\t\n\r ]*+"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"[\t\n\r ]*+$'
+)
+
+
 def json_string_content(text: Column) -> Column:
     """Content of ``text`` when it is exactly one JSON string literal, else NULL.
 
-    Parsing goes through the strict VARIANT parser, so trailing data, cut-off
-    literals and non-string JSON values all give NULL.
+    The text must match the JSON string grammar in full, so trailing data,
+    cut-off literals and non-string JSON values give NULL; the escapes are
+    then resolved by Spark's JSON parser.
     """
-    parsed = F.try_parse_json(text)
-    return F.when(
-        F.schema_of_variant(parsed) == F.lit("STRING"), F.variant_get(parsed, "$", "string")
-    )
+    return F.when(text.rlike(JSON_STRING_LITERAL), F.variant_get(F.try_parse_json(text), "$", "string"))
 
 
 def strip_one_newline(text: Column) -> Column:
