@@ -95,7 +95,7 @@ def _ride_columns_sql(line: str) -> str:
     return fields
 
 
-def _rides_from_lines_sql(source: str, keep: str) -> str:
+def rides_from_lines_sql(source: str, keep: str) -> str:
     """13 ride columns of the ``line`` column of ``source``; ``keep`` columns first."""
     k = f"{keep}, " if keep else ""
     return (
@@ -117,12 +117,12 @@ DECODED_LINES_SQL = (
 )
 _CLEAN = " AND ".join(f"{c} IS NOT NULL" for c in RIDE_COLUMNS)
 _COLS = ", ".join(RIDE_COLUMNS)
-TOPIC_RIDES_SQL = _rides_from_lines_sql(
+TOPIC_RIDES_SQL = rides_from_lines_sql(
     f"({DECODED_LINES_SQL}) WHERE topic = 'transactions'", '"partition", "offset"'
 )
 CONSUME_RIDE_TOPIC_SQL = f"SELECT DISTINCT {_COLS} FROM ({TOPIC_RIDES_SQL}) WHERE {_CLEAN}"
 CLEAN_RIDE_FILES_SQL = (
-    f"SELECT DISTINCT {_COLS} FROM ({_rides_from_lines_sql('ride_file_lines', '')}) WHERE {_CLEAN}"
+    f"SELECT DISTINCT {_COLS} FROM ({rides_from_lines_sql('ride_file_lines', '')}) WHERE {_CLEAN}"
 )
 DROP_INCOMPLETE_SQL = f"SELECT {_COLS} FROM ride_landing WHERE {_CLEAN}"
 DEDUP_ROWS_SQL = f"SELECT DISTINCT {_COLS} FROM ride_landing"

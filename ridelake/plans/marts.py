@@ -149,10 +149,18 @@ _METRICS_SQL = (
 _FARES_CTE = f"WITH clean AS ({CLEAN_ROWS_SQL}), rides AS (SELECT *, {FARE_SQL} AS fare FROM clean) "
 
 
-def _mart_sql(keys, order_by_rides_first: bool) -> str:
+def mart_sql(rows_sql: str, keys, order_by_rides_first: bool = False) -> str:
+    """SQL of the mart grouped by ``keys`` over the clean rows that ``rows_sql`` selects."""
     k = ", ".join(keys)
     order = f" ORDER BY total_ride DESC, {k}" if order_by_rides_first else ""
-    return f"{_FARES_CTE}SELECT {k}, {_METRICS_SQL} FROM rides GROUP BY {k}{order}"
+    return (
+        f"WITH clean AS ({rows_sql}), rides AS (SELECT *, {FARE_SQL} AS fare FROM clean) "
+        f"SELECT {k}, {_METRICS_SQL} FROM rides GROUP BY {k}{order}"
+    )
+
+
+def _mart_sql(keys, order_by_rides_first: bool) -> str:
+    return mart_sql(CLEAN_ROWS_SQL, keys, order_by_rides_first)
 
 
 RIDE_PER_MONTH_SQL = _mart_sql(M.GRAINS["ride_per_month"], True)

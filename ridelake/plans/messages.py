@@ -13,6 +13,7 @@ from ridelake.operators.messages import cast_payload, decode_messages, encode_me
 from ridelake.operators.quarantine import rejected_records
 from ridelake.operators.rides import parse_rides
 from ridelake.schema import CALENDAR_KEYS, DEFAULT_TOPIC, RAW_FIELDS
+from ridelake.sources.lines import scan_lines
 from ridelake.sources.topics import TopicSink
 from ridelake.workspace import job_folder, read_table
 
@@ -92,6 +93,19 @@ def publish_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sink.read_back(spark)
 
 
+def publish_ride_files(spark: SparkSession, folder: str, sink: TopicSink, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Publish every line of every file under ``folder``, header included, as one message.
+
+    Each line is encoded as a topic payload and sent without a key and
+    without pacing. Returns the published messages with the line they came
+    from; they are checkpointed first, so what is returned is what was sent.
+    """
+    lines = scan_lines(spark, folder)
+    messages = encode_messages(lines).withColumn("topic", F.lit(topic)).checkpoint(eager=True)
+    sink.publish(messages)
+    return messages.select("file_name", "line_no", "topic", "value")
+
+
 # --- SQL statements of the same results ---
 
 FILTER_TOPIC_SQL = 'SELECT topic, "partition", "offset", value FROM ride_messages WHERE topic IN (\'transactions\')'

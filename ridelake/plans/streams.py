@@ -11,8 +11,9 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.plans.ingest import LANDED_SCHEMA, ride_messages_source
-from ridelake.schema import DEFAULT_TOPIC, MEMORY_TABLE, MONTH, RIDE_SCHEMA, mart_schema
+from ridelake.plans.ingest import CONSUME_RIDE_TOPIC_SQL, LANDED_SCHEMA, TOPIC_RIDES_SQL, ride_messages_source
+from ridelake.plans.marts import mart_sql
+from ridelake.schema import DEFAULT_TOPIC, MEMORY_TABLE, MONTH, RIDE_COLUMNS, RIDE_SCHEMA, mart_schema
 from ridelake.sources.tables import read_dataset
 from ridelake.sources.topics import SOURCE_COLUMNS, TopicSource
 from ridelake.streaming import stateful
@@ -115,3 +116,12 @@ def drain_topics(spark: SparkSession, source: TopicSource, work: str, topics: It
     drain(land(parsed, f"{work}/landing", f"{work}/checkpoints/landing"))
     return read_landed(spark, f"{work}/landing", LANDED_SCHEMA)
 
+
+
+# --- SQL statements of the same results ---
+
+STREAM_SOURCE_SQL = (
+    'SELECT topic, "partition", "offset", "timestamp", value FROM ride_messages WHERE topic IN (\'transactions\')'
+)
+STREAM_MEMORY_SINK_SQL = f"SELECT {', '.join(RIDE_COLUMNS)} FROM ({TOPIC_RIDES_SQL})"
+STREAM_RIDES_PER_MONTH_SQL = mart_sql(CONSUME_RIDE_TOPIC_SQL, MONTH)
