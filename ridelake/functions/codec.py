@@ -15,10 +15,10 @@ def json_string_literal(text: Column) -> Column:
     """``text`` as a JSON string literal, quotes included.
 
     ``to_json`` only serialises containers, so the text is wrapped in a
-    one-element array and the two brackets are cut off again.
+    one-element array and the two brackets are trimmed off again; the literal
+    itself starts and ends with a quote, so no other character is trimmed.
     """
-    wrapped = F.to_json(F.array(text))
-    return wrapped.substr(F.lit(2), F.length(wrapped) - 2)
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def encode_line(line: Column) -> Column:
@@ -51,11 +51,18 @@ def strip_one_newline(text: Column) -> Column:
     )
 
 
-def decode_payload(value_text: Column) -> Column:
-    """Recover the ride line from a payload's text, losslessly.
+def decode_steps(value_text: str, line: str) -> list[tuple[str, Column]]:
+    """The decoding of column ``value_text`` into column ``line`` as named steps.
 
-    The text must be a JSON string literal whose content is again a JSON string
-    literal; one trailing newline is removed from the inner content. Anything
-    else decodes to NULL.
+    The payload text must be a JSON string literal whose content is again a
+    JSON string literal; the line is the inner content minus one trailing
+    newline, and anything else decodes to NULL. Each step reads the column the
+    previous one made, so when the steps are applied as successive
+    projections every stage is evaluated once per row.
     """
-    return strip_one_newline(json_string_content(json_string_content(value_text)))
+    outer, inner = f"_{line}_outer", f"_{line}_inner"
+    return [
+        (outer, json_string_content(F.col(value_text))),
+        (inner, json_string_content(F.col(outer))),
+        (line, strip_one_newline(F.col(inner))),
+    ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.codec import decode_payload
+from ridelake.operators.messages import with_line
 from ridelake.functions.rides import MICROS_PER_HOUR, utc_hour_start, utc_instant
 
 
@@ -46,9 +46,8 @@ def late_rides_by_month(records: DataFrame) -> DataFrame:
     Only records whose pickup time is exactly ``YYYY-MM-DD HH:MM:SS UTC`` for a
     real instant count. Month ends are computed in UTC from the month text.
     """
-    line = decode_payload(F.col("value").cast("string"))
-    pickup_text = F.get(F.split(line, ",", -1), 2)
-    rides = records.select("timestamp", pickup_text.alias("pickup_datetime"))
+    decoded = with_line(records.select("timestamp", "value"))
+    rides = decoded.select("timestamp", F.get(F.split(F.col("line"), ",", -1), 2).alias("pickup_datetime"))
     rides = rides.select("timestamp", "pickup_datetime", utc_instant(F.col("pickup_datetime")).alias("pickup_ts"))
     rides = rides.where(F.col("pickup_ts").isNotNull())
     year = F.substring("pickup_datetime", 1, 4).cast("int")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.codec import decode_payload
+from ridelake.operators.messages import with_line
 from ridelake.operators.rides import ride_rows
 from ridelake.schema import RAW_FIELDS, RIDE_COLUMNS
 
@@ -26,7 +26,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
     partition before the shuffle; the other copies are then an anti-join on
     the record position.
     """
-    decoded = records.select("partition", "offset", decode_payload(F.col("value").cast("string")).alias("line"))
+    decoded = with_line(records.select("partition", "offset", "value")).select("partition", "offset", "line")
     rows = ride_rows(decoded, keep=["partition", "offset", "line"])
     missing = F.greatest(*[F.col(c).isNull() for c in RAW_FIELDS])
     reason = (
@@ -34,7 +34,8 @@ def rejected_records(records: DataFrame) -> DataFrame:
         .when(missing, F.lit(MISSING_FIELD))
         .when(F.col("pickup_hour").isNull(), F.lit(NO_PICKUP_HOUR))
     )
-    tagged = rows.withColumn("reason", reason)
+    # Decode once: the three uses below read the checkpointed rows.
+    tagged = rows.withColumn("reason", reason).checkpoint(eager=True)
     dropped = tagged.where(F.col("reason").isNotNull()).select("partition", "offset", "line", "reason")
     complete = tagged.where(F.col("reason").isNull())
     firsts = complete.groupBy(*RIDE_COLUMNS).agg(F.min(F.struct("partition", "offset")).alias("_first"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.rides import calendar_keys, ride_fields
+from ridelake.operators.messages import materialized
 from ridelake.schema import RAW_FIELDS, RIDE_COLUMNS
 
 
@@ -22,9 +23,15 @@ def add_calendar_keys(rides: DataFrame, pickup: str = "pickup_datetime") -> Data
 
 
 def ride_rows(lines: DataFrame, line: str = "line", keep: Iterable[str] = ()) -> DataFrame:
-    """Lines to the 13 ride columns, in one projection over the split."""
+    """Lines to the 13 ride columns.
+
+    The line is split once per row (the split array is materialised, so
+    filters on the fields, such as dropping incomplete rows, do not split the
+    line again for every field they test).
+    """
     keep = list(keep)
-    fields = parse_rides(lines, line, keep)
+    split = materialized(lines.select(*keep, line), "_fields", F.split(F.col(line), ",", -1))
+    fields = split.select(*keep, *[F.get(F.col("_fields"), i).alias(name) for i, name in enumerate(RAW_FIELDS)])
     keys = calendar_keys(F.col("pickup_datetime"))
     return fields.select(*keep, *RAW_FIELDS, *[keys[c].alias(c) for c in keys])
 

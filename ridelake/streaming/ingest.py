@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.functions.codec import decode_payload
+from ridelake.operators.messages import with_line
 from ridelake.operators.rides import clean_rides, ride_rows
 from ridelake.schema import MEMORY_TABLE, RIDE_COLUMNS
 
@@ -24,7 +24,7 @@ def parse_records(records: DataFrame) -> DataFrame:
 
     A payload that does not decode gives NULL in all 13 columns.
     """
-    decoded = records.select(*POSITION, decode_payload(F.col("value").cast("string")).alias("line"))
+    decoded = with_line(records.select(*POSITION, "value")).select(*POSITION, "line")
     return ride_rows(decoded, keep=POSITION)
 
 

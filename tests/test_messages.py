@@ -7,7 +7,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.functions.codec import decode_payload, encode_line
+from ridelake.functions.codec import encode_line
+from ridelake.operators.messages import with_line
 from ridelake.operators.quarantine import rejected_records
 from ridelake.plans import messages as P
 from tests.oracle import assert_same_rows, duck
@@ -48,7 +49,7 @@ LINES = [
 
 def test_decode_inverts_encode(spark):
     df = spark.createDataFrame([(x,) for x in LINES], "line string")
-    back = df.select("line", decode_payload(encode_line(F.col("line")).cast("string")).alias("back")).collect()
+    back = with_line(df.select("line", encode_line(F.col("line")).alias("value")), line="back").collect()
     for r in back:
         assert r.back == r.line
 
@@ -56,7 +57,7 @@ def test_decode_inverts_encode(spark):
 def test_decode_reads_python_encoding(spark):
     payloads = [json.dumps(json.dumps(x + "\n")).encode("utf-8") for x in LINES]
     df = spark.createDataFrame([(p,) for p in payloads], "value binary")
-    got = [r.line for r in df.select(decode_payload(F.col("value").cast("string")).alias("line")).collect()]
+    got = [r.line for r in with_line(df).collect()]
     assert got == LINES
 
 
@@ -70,8 +71,8 @@ def test_encoded_value_decodes_twice_in_python(spark):
 def test_bad_payloads_decode_to_null(spark):
     once = json.dumps("k1,7.5,x\n")
     bad = [None, "k1,7.5,2024-03-09 08:15:00 UTC", once, '"\\"k1,7.5', '"\\"123\\""' + " trailing", json.dumps("123")]
-    df = spark.createDataFrame([(b,) for b in bad], "v string")
-    got = [r.line for r in df.select(decode_payload(F.col("v")).alias("line")).collect()]
+    df = spark.createDataFrame([(b,) for b in bad], "v string").select(F.col("v").cast("binary").alias("value"))
+    got = [r.line for r in with_line(df).collect()]
     assert got == [None] * len(bad)
 
 
