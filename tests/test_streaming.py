@@ -153,3 +153,73 @@ def test_gated_publish_report_columns(spark, sf01):
         "element_count", "unexpected_count", "unexpected_percent", "sample", "error",
     ]
     assert report.count() == 15
+
+
+def test_file_stream_reads_each_file_once_across_restarts(spark, scratch):
+    from ridelake.operators.rides import ride_rows
+    from ridelake.streaming.files import ingest_files, read_file_rows
+    from ridelake.streaming.ingest import drain
+
+    folder, out, ckpt = (os.path.join(scratch, d) for d in ("in", "rows", "ckpt"))
+    os.makedirs(os.path.join(folder, "incoming"))
+    # Made-up ride files; the header and a short line are parsed like any line.
+    files = {
+        f"incoming/t-{i}.csv": ["key,fare_amount,pickup_datetime"]
+        + [f"k{i}-{j},{j}.5,2024-0{1 + j % 9}-01 0{j % 10}:00:00 UTC,-73.9,40.7,-73.8,40.6,1" for j in range(50)]
+        + ["short,1"]
+        for i in range(5)
+    }
+
+    def put(names):
+        for n in names:
+            with open(os.path.join(folder, n), "w", encoding="utf-8", newline="") as fh:
+                fh.write("\n".join(files[n]))
+
+    names = sorted(files)
+    put(names[:2])
+    drain(ingest_files(spark, folder, out, ckpt, max_files_per_trigger=1))
+    put(names[2:4])
+    drain(ingest_files(spark, folder, out, ckpt))
+    drain(ingest_files(spark, folder, out, ckpt))
+    put(names[4:])
+    drain(ingest_files(spark, folder, out, ckpt))
+    got = read_file_rows(spark, out)
+    lines = spark.createDataFrame(
+        [(n, i + 1, line) for n, ls in files.items() for i, line in enumerate(ls)], "file_name string, line_no long, line string"
+    )
+    want = ride_rows(lines, keep=["file_name", "line_no"])
+    _same(got, want)
+
+
+def test_quality_per_batch_quarantines_only_failing_batches(spark, sf001, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    import json
+
+    from ridelake.sources.topics import TopicSource
+    from ridelake.streaming.ingest import drain, parse_records
+    from ridelake.streaming.quality import validate_batches
+
+    table = pq.read_table(f"{sf001}/ride_messages.parquet").filter(pa.compute.equal(pa.compute.field("topic"), "transactions"))
+    good = table.to_pylist()
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    # Two batches: the first as recorded, the second with a made-up second version of one ride.
+    pq.write_table(table, os.path.join(topic, "b0.parquet"))
+
+    line = "kx,1.0,2024-03-09 08:15:00 UTC,-73.90,40.70,-73.80,40.60,2"
+    twin = "kx,2.0,2024-03-09 08:15:00 UTC,-73.90,40.70,-73.80,40.60,2"
+    extra = [dict(good[0], offset=10_000_000 + i, value=json.dumps(json.dumps(x + "\n")).encode()) for i, x in enumerate([line, twin])]
+    pq.write_table(pa.Table.from_pylist(extra, schema=table.schema), os.path.join(topic, "b1.parquet"))
+    suites = spark.read.parquet(f"{sf001}/expectation_suites.parquet")
+    parsed = parse_records(TopicSource.parquet_folder(topic, maxFilesPerTrigger="1").stream(spark))
+    paths = [os.path.join(scratch, p) for p in ("ok", "bad", "reports", "ckpt")]
+    drain(validate_batches(parsed, suites, "rides_default", *paths))
+    reports = spark.read.parquet(paths[2])
+    verdicts = {r.batch_id: r.passed for r in reports.select("batch_id", "passed").distinct().collect()}
+    assert len(verdicts) == 2
+    failing = [b for b, ok in verdicts.items() if not ok]
+    assert len(failing) == 1
+    bad = spark.read.parquet(paths[1])
+    assert {r.key for r in bad.select("key").distinct().collect()} == {"kx"}
