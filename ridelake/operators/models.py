@@ -13,6 +13,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from ridelake.functions.rides import fare_value
 from ridelake.schema import ROUTE
@@ -54,6 +55,8 @@ def pickup_hotspots(clean: DataFrame, k: int = 8, max_iter: int = 20, seed: int
     """
     points = pickup_points(clean)
     features = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(points)
+    # The iterations rescan the points; keep them instead of re-cleaning the rides each time.
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features", predictionCol="hotspot").fit(features)
     assigned = model.transform(features)
     centres = model.clusterCenters()
@@ -63,16 +66,17 @@ def pickup_hotspots(clean: DataFrame, k: int = 8, max_iter: int = 20, seed: int
     )
     counts = assigned.groupBy("hotspot").agg(F.count(F.lit(1)).alias("rides"))
     total = assigned.agg(F.count(F.lit(1))).scalar()
-    return (
-        centre_df.join(counts, on="hotspot", how="left")
-        .select(
-            "hotspot",
-            "center_longitude",
-            "center_latitude",
-            F.coalesce(F.col("rides"), F.lit(0)).cast("long").alias("rides"),
-            F.try_divide(F.coalesce(F.col("rides"), F.lit(0)).cast("double"), total.cast("double")).alias("share"),
-        )
+    hotspots = centre_df.join(counts, on="hotspot", how="left").select(
+        "hotspot",
+        "center_longitude",
+        "center_latitude",
+        F.coalesce(F.col("rides"), F.lit(0)).cast("long").alias("rides"),
+        F.try_divide(F.coalesce(F.col("rides"), F.lit(0)).cast("double"), total.cast("double")).alias("share"),
     )
+    # k rows: materialise them so the kept points can be released.
+    hotspots = hotspots.checkpoint(eager=True)
+    features.unpersist()
+    return hotspots
 
 
 def fare_features(clean: DataFrame) -> DataFrame:
@@ -126,8 +130,16 @@ def fare_pipeline() -> Pipeline:
 
 
 def train_fare_model(features: DataFrame) -> PipelineModel:
-    """Fit the fare pipeline on rides that have a fare."""
-    return fare_pipeline().fit(features.where(F.col("fare").isNotNull()))
+    """Fit the fare pipeline on rides that have a fare.
+
+    The optimiser passes over the training rows many times, so they are kept
+    (memory, spilling to disk) for the fit and released afterwards.
+    """
+    train = features.where(F.col("fare").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return fare_pipeline().fit(train)
+    finally:
+        train.unpersist()
 
 
 def score_fares(model: PipelineModel, features: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.marts import ride_mart
 from ridelake.schema import MONTH, RIDE_COLUMNS, RIDE_SCHEMA, mart_schema
-from ridelake.sources.tables import VersionedTable, read_dataset, write_partitioned
+from ridelake.sources.tables import BatchedTable, read_dataset, write_partitioned
 
 
 def new_rows(existing: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -15,18 +15,18 @@ def new_rows(existing: DataFrame, arrivals: DataFrame) -> DataFrame:
     return arrivals.select(*cols).dropDuplicates().join(existing.select(*cols), on=cols, how="left_anti")
 
 
-def merge_new_rides(table: VersionedTable, arrivals: DataFrame) -> bool:
+def merge_new_rides(table: BatchedTable, arrivals: DataFrame) -> bool:
     """Add the arrival rows the table lacks; rows sharing a key stay side by side.
 
-    The merged content goes to a new version folder and the table is then
-    pointed at it, so readers see the old or the new rows, never a mix.
-    Returns False, writing nothing, when every arrival is already present.
+    The new rows are added as one batch that becomes visible atomically, so
+    readers see the old or the new content, never a mix, and existing files
+    are not rewritten. Returns False, writing nothing, when every arrival is
+    already present, so merging the same arrivals again changes nothing.
     """
-    existing = table.read()
-    fresh = new_rows(existing, arrivals).checkpoint(eager=True)
+    fresh = new_rows(table.read(), arrivals).checkpoint(eager=True)
     if fresh.isEmpty():
         return False
-    table.replace(existing.select(*RIDE_COLUMNS).unionByName(fresh))
+    table.add_batch(fresh)
     return True
 
 

@@ -63,37 +63,45 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-class VersionedTable:
-    """A catalog table whose content is swapped in whole, never mixed.
-
-    Each new content is written to its own folder under ``root``; only after
-    the write has committed is the table pointed at the new folder. Readers
-    resolving the table by name see either the old or the new content.
+class BatchedTable:
+    """A catalog table that grows by whole batches, each made visible atomically.
+
+    Every batch is written to its own folder under ``root`` and then registered
+    as one partition (``batch=<id>``) of the table. Registering a partition is a
+    single catalog change, so readers of the table see all of a batch or none
+    of it, and no existing file is ever rewritten. A batch whose write failed
+    before registration stays invisible.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str):
+    def __init__(self, spark: SparkSession, name: str, root: str, schema: T.StructType):
         self.spark = spark
         self.name = name
         self.root = root.rstrip("/")
+        self.schema = schema
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.name)
 
-    def read(self) -> DataFrame:
+    def create(self) -> None:
+        """Create the empty table if it does not exist yet."""
+        if self.exists():
+            return
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({cols}, batch string) USING parquet "
+            f"PARTITIONED BY (batch) LOCATION '{self.root}'"
+        )
+
+    def add_batch(self, df: DataFrame) -> str:
+        """Write ``df`` as a new batch folder and register it; returns the batch id."""
+        self.create()
+        batch = uuid.uuid4().hex
+        path = f"{self.root}/batch={batch}"
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(path)
+        self.spark.sql(f"ALTER TABLE {self.name} ADD PARTITION (batch='{batch}') LOCATION '{path}'")
         self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name)
+        return batch
 
-    def replace(self, df: DataFrame) -> str:
-        """Write ``df`` to a new version folder and point the table at it."""
-        version = f"{self.root}/v-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(version)
-        if self.exists():
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{version}'")
-            self.spark.catalog.refreshTable(self.name)
-        else:
-            self.spark.catalog.createTable(self.name, path=version, source="parquet")
-        return version
-
-    def location(self) -> str:
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where(F.col("col_name") == "Location").collect()
-        return rows[0].data_type if rows else ""
+    def read(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name).select(*self.schema.fieldNames())

@@ -223,3 +223,45 @@ def test_quality_per_batch_quarantines_only_failing_batches(spark, sf001, scratc
     assert len(failing) == 1
     bad = spark.read.parquet(paths[1])
     assert {r.key for r in bad.select("key").distinct().collect()} == {"kx"}
+
+
+def test_merge_adds_missing_rows_once(spark, sf001, scratch):
+    from ridelake.operators.rides import clean_rides
+    from ridelake.plans.incremental import merge_new_rides
+    from ridelake.schema import RIDE_SCHEMA
+    from ridelake.sources.tables import BatchedTable
+
+    landing = clean_rides(spark.read.parquet(f"{sf001}/ride_landing.parquet"))
+    table = BatchedTable(spark, "MERGE_CHECK", os.path.join(scratch, "t"), RIDE_SCHEMA)
+    table.add_batch(landing)
+    arrivals = I.consume(spark, I.ride_messages_source(sf001), os.path.join(scratch, "c"))
+    assert merge_new_rides(table, arrivals)
+    merged = table.read()
+    _same(merged, landing.unionByName(arrivals).distinct())
+    files = sorted(os.listdir(os.path.join(scratch, "t")))
+    assert not merge_new_rides(table, arrivals)
+    assert sorted(os.listdir(os.path.join(scratch, "t"))) == files
+    _same(table.read(), merged)
+
+
+def test_month_refresh_touches_only_new_months(spark, sf001, scratch):
+    from ridelake.operators.marts import mart_for
+    from ridelake.operators.rides import clean_rides
+    from ridelake.plans.incremental import read_month_mart, refresh_month_mart, write_ride_store
+    from ridelake.sources.tables import write_partitioned
+
+    landing = clean_rides(spark.read.parquet(f"{sf001}/ride_landing.parquet"))
+    store, mart = os.path.join(scratch, "rides"), os.path.join(scratch, "mart")
+    old = landing.where(F.col("pickup_year") == "2023")
+    write_ride_store(old, store)
+    write_partitioned(mart_for(old, "ride_per_month"), mart)
+    # Arrivals: the 2024 rows plus rows already in the store.
+    arrivals = landing.where(F.col("pickup_year_month") >= "2023-12")
+    untouched = os.path.join(mart, "pickup_year=2023", "pickup_year_month=2023-05")
+    stamp = {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)}
+    touched = refresh_month_mart(spark, store, mart, arrivals)
+    assert {r.pickup_year for r in touched.collect()} == {"2024"}
+    assert {f: os.path.getmtime(os.path.join(untouched, f)) for f in os.listdir(untouched)} == stamp
+    _same(read_month_mart(spark, mart), mart_for(landing, "ride_per_month"))
+    assert refresh_month_mart(spark, store, mart, arrivals).count() == 0
+    _same(read_month_mart(spark, mart), mart_for(landing, "ride_per_month"))
