@@ -177,3 +177,29 @@ def fare_anomaly_scores(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
         z.alias("fare_zscore"),
         F.coalesce(F.abs(z) > threshold, F.lit(False)).alias("is_anomaly"),
     )
+
+
+def fare_per_km(clean: DataFrame, keys=("pickup_year", "pickup_year_month")) -> DataFrame:
+    """Fare per kilometre of great-circle trip distance per ``keys`` group.
+
+    Only rides whose fare and four coordinates parse, whose points are real
+    positions and whose distance is positive count. ``total_fare_amount`` is the
+    exact decimal sum as a double; ``fare_per_km`` divides it by the summed
+    distance, so long trips weigh in proportion to their length.
+    """
+    plon, plat = coordinate(F.col("pickup_longitude")), coordinate(F.col("pickup_latitude"))
+    dlon, dlat = coordinate(F.col("dropoff_longitude")), coordinate(F.col("dropoff_latitude"))
+    rides = clean.select(
+        *keys,
+        fare_value(F.col("fare_amount")).alias("fare"),
+        haversine_km(plon, plat, dlon, dlat).alias("km"),
+        _valid_point(plon, plat).alias("p_ok"),
+        _valid_point(dlon, dlat).alias("d_ok"),
+    ).where(F.col("fare").isNotNull() & F.col("p_ok") & F.col("d_ok") & (F.col("km") > 0))
+    total = F.sum("fare").cast("double")
+    return rides.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.sum("km").alias("total_km"),
+        total.alias("total_fare_amount"),
+        F.try_divide(total, F.sum("km")).alias("fare_per_km"),
+    )

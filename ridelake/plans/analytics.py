@@ -49,6 +49,11 @@ def fare_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.score_fares(model, features)
 
 
+def fare_per_km_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare per kilometre of great-circle distance per pickup month, to follow pricing over time."""
+    return models.fare_per_km(clean_landing(spark, tables_dir)).orderBy("pickup_year", "pickup_year_month")
+
+
 def fare_anomaly_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Z-score of each ride's fare within its route and hour of day."""
     return models.fare_anomaly_scores(clean_landing(spark, tables_dir))

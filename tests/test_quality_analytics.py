@@ -210,3 +210,43 @@ def test_anomaly_scores_match_group_statistics(spark, sf01):
         if n > 1 and grp["fare"].std() > 0:
             z = (grp["fare"] - grp["fare"].mean()) / grp["fare"].std()
             assert ((z - grp["fare_zscore"]).abs() < 1e-6).all()
+
+
+def test_fare_per_km_against_python(spark, sf01):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    got = {(r.pickup_year, r.pickup_year_month): r for r in A.fare_per_km_per_month(spark, sf01).collect()}
+    clean = duck(sf01, CLEAN_ROWS_SQL)
+    plain = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+    import re
+
+    def num(t):
+        t = t.strip(" ")
+        return float(t) if re.match(plain, t) else None
+
+    want: dict = {}
+    for r in clean.itertuples(index=False):
+        fare_t = r.fare_amount.strip(" ")
+        if not re.match(plain, fare_t):
+            continue
+        pts = [num(r.pickup_longitude), num(r.pickup_latitude), num(r.dropoff_longitude), num(r.dropoff_latitude)]
+        if any(p is None for p in pts):
+            continue
+        lon1, lat1, lon2, lat2 = pts
+        if not all(-180 <= lo <= 180 and -90 <= la <= 90 and not (lo == 0 and la == 0) for lo, la in [(lon1, lat1), (lon2, lat2)]):
+            continue
+        p1, p2 = math.radians(lat1), math.radians(lat2)
+        a = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(lon2) - math.radians(lon1)) / 2) ** 2
+        km = 2 * 6371.0088 * math.asin(math.sqrt(min(1.0, a)))
+        if km <= 0:
+            continue
+        w = want.setdefault((r.pickup_year, r.pickup_year_month), [0, 0.0, Decimal(0)])
+        w[0] += 1
+        w[1] += km
+        w[2] += Decimal(fare_t).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+    assert set(got) == set(want)
+    for k, (n, km, fare) in want.items():
+        assert got[k].rides == n
+        assert got[k].total_km == pytest.approx(km, rel=1e-9)
+        assert got[k].total_fare_amount == float(fare)
+        assert got[k].fare_per_km == pytest.approx(float(fare) / km, rel=1e-9)
