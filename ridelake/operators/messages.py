@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.codec import decode_steps, encode_line
+from ridelake.operators.columns import materialized
 from ridelake.schema import DEFAULT_TOPIC
 
 
@@ -41,11 +42,9 @@ def cast_payload(records: DataFrame, column: str = "value", alias: str = "value_
 def with_line(records: DataFrame, value: str = "value", line: str = "line") -> DataFrame:
     """Append the ride ``line`` decoded from the binary payload column ``value``.
 
-    NULL, raw-text, cut-off and once-encoded payloads give a NULL line. The
-    decoded line is materialised once per row: the stages run as successive
-    projections, and the result is cached in a projection that later filters
-    cannot see through, so predicates on fields of the line never re-run the
-    JSON parsing.
+    NULL, raw-text, cut-off and once-encoded payloads give a NULL line. Each
+    parsing stage is evaluated once per row by :func:`materialized`, so
+    predicates on fields of the line never re-run the JSON parsing.
     """
     text = f"_{line}_text"
     df = records.withColumn(text, F.col(value).cast("string"))
@@ -56,17 +55,6 @@ def with_line(records: DataFrame, value: str = "value", line: str = "line") -> D
     return df.withColumn(name, expr).drop(text, *[n for n, _ in steps[:-1]])
 
 
-def materialized(df: DataFrame, name: str, expr) -> DataFrame:
-    """``df`` with column ``name = expr``, evaluated exactly once per row.
-
-    The value is produced by a one-row generator, which the optimizer neither
-    merges into later projections nor lets later filters look through, so an
-    expensive expression is not copied into every predicate that uses it.
-    """
-    keep = [F.col(c) for c in df.columns]
-    return df.select(*keep, F.inline(F.array(F.struct(expr.alias(name)))))
-
-
 def decode_messages(records: DataFrame, keep: Iterable[str] = ("topic", "partition", "offset")) -> DataFrame:
     """One row per record: the ``keep`` columns and the decoded ride ``line``."""
     return with_line(records.select(*keep, "value")).select(*keep, "line")

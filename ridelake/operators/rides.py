@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.rides import calendar_keys, ride_fields
-from ridelake.operators.messages import materialized
+from ridelake.operators.columns import materialized
 from ridelake.schema import RAW_FIELDS, RIDE_COLUMNS
 
 

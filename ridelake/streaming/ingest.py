@@ -9,7 +9,6 @@ record land exactly once, across stops and restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.messages import with_line
