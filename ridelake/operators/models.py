@@ -117,7 +117,7 @@ def fare_features(clean: DataFrame) -> DataFrame:
 FEATURE_COLUMNS = ["plon", "plat", "dlon", "dlat", "passengers", "distance_km"]
 
 
-def fare_pipeline() -> Pipeline:
+def fare_estimator() -> Pipeline:
     """One-hot calendar features plus numeric ones into a regularised linear model."""
     encoder = OneHotEncoder(
         inputCols=["hour", "month", "weekday"], outputCols=["hour_v", "month_v", "weekday_v"], handleInvalid="keep"
@@ -130,14 +130,14 @@ def fare_pipeline() -> Pipeline:
 
 
 def train_fare_model(features: DataFrame) -> PipelineModel:
-    """Fit the fare pipeline on rides that have a fare.
+    """Fit the fare estimator on rides that have a fare.
 
     The optimiser passes over the training rows many times, so they are kept
     (memory, spilling to disk) for the fit and released afterwards.
     """
     train = features.where(F.col("fare").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return fare_pipeline().fit(train)
+        return fare_estimator().fit(train)
     finally:
         train.unpersist()
 

@@ -34,7 +34,7 @@ def test_matches_sql(spark, data_root, folder, job, sql):
 
 
 def _python_report(rows, columns, suite):
-    """Reference evaluation of one suite in plain Python, for the tests."""
+    """Brute-force evaluation of one suite in plain Python."""
     out = []
     n = len(rows)
     for i, e in enumerate(json.loads(suite)["expectations"], start=1):
