@@ -265,3 +265,19 @@ def test_month_refresh_touches_only_new_months(spark, sf001, scratch):
     _same(read_month_mart(spark, mart), mart_for(landing, "ride_per_month"))
     assert refresh_month_mart(spark, store, mart, arrivals).count() == 0
     _same(read_month_mart(spark, mart), mart_for(landing, "ride_per_month"))
+
+
+def test_stateful_streams_run_on_rocksdb_state(spark, sf001):
+    from ridelake.config import cluster_conf
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, cluster_conf()[key])
+    try:
+        got = S.stream_dedup_rides(spark, sf001)
+        assert_same_rows(got, duck(sf001, I.CONSUME_RIDE_TOPIC_SQL))
+        month = S.stream_rides_per_month(spark, sf001)
+        want = duck(sf001, RIDE_PER_MONTH_SQL.replace("FROM ride_landing", f"FROM ({I.CONSUME_RIDE_TOPIC_SQL})"))
+        assert_same_rows(month, want)
+    finally:
+        spark.conf.set(key, previous)
