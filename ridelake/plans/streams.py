@@ -17,6 +17,7 @@ from ridelake.schema import DEFAULT_TOPIC, MEMORY_TABLE, MONTH, RIDE_COLUMNS, RI
 from ridelake.sources.tables import read_dataset
 from ridelake.sources.topics import SOURCE_COLUMNS, TopicSource
 from ridelake.streaming import stateful
+from ridelake.streaming.checkpoints import resolve
 from ridelake.streaming.ingest import drain, land, memory_table, parse_records, read_landed, snapshot
 from ridelake.streaming.quality import validate_batches
 from ridelake.workspace import job_folder, read_table
@@ -37,7 +38,7 @@ def stream_source(spark: SparkSession, tables_dir: str, topics: str = DEFAULT_TO
         records.select(*cols)
         .writeStream.format("parquet")
         .option("path", f"{work}/records")
-        .option("checkpointLocation", f"{work}/checkpoint")
+        .option("checkpointLocation", resolve(spark, f"{work}/checkpoint"))
         .trigger(availableNow=True)
         .start()
     )

@@ -1,0 +1,43 @@
+"""Pick the checkpoint folder a streaming query starts or resumes from.
+
+A query stopped while it writes its very first offset entry leaves only a
+temporary file in ``offsets/``. No batch was planned, so the folder holds no
+progress, yet Spark refuses to start batch 0 in a non-empty offsets folder.
+Such a folder is left as it is and the query starts in the next sibling
+folder (``<checkpoint>-restart-<n>``). A folder with any offset entry is
+always resumed, so progress is never dropped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def _has_no_progress_but_files(spark: SparkSession, checkpoint: str) -> bool:
+    fs, path = _fs(spark, f"{checkpoint}/offsets")
+    if not fs.exists(path):
+        return False
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return bool(names) and not any(not n.startswith(".") for n in names)
+
+
+def resolve(spark: SparkSession, checkpoint: str) -> str:
+    """The folder to run with: ``checkpoint`` or its latest restart sibling."""
+    candidates = [checkpoint]
+    n = 1
+    while True:
+        fs, path = _fs(spark, f"{checkpoint}-restart-{n}")
+        if not fs.exists(path):
+            break
+        candidates.append(f"{checkpoint}-restart-{n}")
+        n += 1
+    current = candidates[-1]
+    if _has_no_progress_but_files(spark, current):
+        return f"{checkpoint}-restart-{n}"
+    return current

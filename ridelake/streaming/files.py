@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.streaming.checkpoints import resolve
+
 from ridelake.operators.rides import ride_rows
 from ridelake.schema import RIDE_COLUMNS
 from ridelake.sources.lines import number_lines, relative_name
@@ -62,7 +64,7 @@ def ingest_files(
 
     return (
         lines.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", resolve(spark, checkpoint))
         .trigger(availableNow=True)
         .start()
     )

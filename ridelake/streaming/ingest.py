@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ridelake.operators.messages import with_line
 from ridelake.operators.rides import clean_rides, ride_rows
 from ridelake.schema import MEMORY_TABLE, RIDE_COLUMNS
+from ridelake.streaming.checkpoints import resolve
 
 POSITION = ("partition", "offset")
 
@@ -36,7 +37,7 @@ def land(parsed: DataFrame, path: str, checkpoint: str, available_now: bool = Tr
     writer = (
         parsed.writeStream.format("parquet")
         .option("path", path)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", resolve(parsed.sparkSession, checkpoint))
         .outputMode("append")
     )
     if name:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.streaming.checkpoints import resolve
+
 from ridelake.operators.quality import evaluate, expectations, verdict
 from ridelake.operators.rides import clean_rides
 from ridelake.schema import RIDE_COLUMNS
@@ -53,7 +55,7 @@ def validate_batches(
 
     return (
         parsed.writeStream.foreachBatch(check_batch)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", resolve(parsed.sparkSession, checkpoint))
         .trigger(availableNow=True)
         .start()
     )

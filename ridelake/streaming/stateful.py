@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ridelake.streaming.checkpoints import resolve
+
 from ridelake.functions.rides import fare_value, utc_instant
 from ridelake.operators.rides import drop_incomplete
 from ridelake.schema import MONTH, RIDE_COLUMNS
@@ -60,7 +62,7 @@ def write_month_totals(totals: DataFrame, path: str, checkpoint: str) -> Streami
     return (
         totals.writeStream.outputMode("update")
         .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", resolve(totals.sparkSession, checkpoint))
         .trigger(availableNow=True)
         .start()
     )
