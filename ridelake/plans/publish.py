@@ -12,6 +12,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.operators import marts as M
 from ridelake.operators import quality as Q
@@ -63,6 +64,9 @@ def gate(
     The snapshot is checkpointed once, so validation and every write read the
     same rows; the report is written under ``work`` and returned read back.
     """
+    if suites.where(F.col("suite_name") == suite_name).isEmpty():
+        # A missing suite is an error, not an empty suite: nothing would guard the publish.
+        raise ValueError(f"no expectation suite named {suite_name!r}")
     snapshot = clean.checkpoint(eager=True)
     report = Q.validate(snapshot, suites, suite_name)
     report_path = f"{work}/report"

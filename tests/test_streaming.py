@@ -297,3 +297,27 @@ def test_restart_after_stop_during_first_offset_write(spark, sf001, scratch):
     landed = spark.read.parquet(out)
     expected = parse_records(filter_topic(spark.read.parquet(f"{sf001}/ride_messages.parquet")))
     _same(landed.select(*expected.columns), expected)
+
+
+def test_gate_refuses_a_missing_suite(spark, sf001, scratch):
+    import pytest
+
+    from ridelake.operators.rides import clean_rides
+
+    suites = spark.read.parquet(f"{sf001}/expectation_suites.parquet")
+    clean = clean_rides(spark.read.parquet(f"{sf001}/ride_landing.parquet"))
+    targets = P.PublishTargets.under(os.path.join(scratch, "out"), "GATE_MISSING")
+    with pytest.raises(ValueError):
+        P.gate(spark, clean, suites, "no_such_suite", targets, os.path.join(scratch, "w"))
+    assert not os.path.exists(os.path.join(scratch, "out"))
+
+
+def test_empty_suite_passes_and_publishes(spark, sf001, scratch):
+    from ridelake.operators.rides import clean_rides
+
+    suites = spark.read.parquet(f"{sf001}/expectation_suites.parquet")
+    clean = clean_rides(spark.read.parquet(f"{sf001}/ride_landing.parquet"))
+    targets = P.PublishTargets.under(os.path.join(scratch, "out"), "GATE_EMPTY")
+    report = P.gate(spark, clean, suites, "rides_empty", targets, os.path.join(scratch, "w"))
+    assert report.count() == 0
+    assert spark.table("GATE_EMPTY").count() == clean.count()
