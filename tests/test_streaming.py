@@ -321,3 +321,28 @@ def test_empty_suite_passes_and_publishes(spark, sf001, scratch):
     report = P.gate(spark, clean, suites, "rides_empty", targets, os.path.join(scratch, "w"))
     assert report.count() == 0
     assert spark.table("GATE_EMPTY").count() == clean.count()
+
+
+def test_ride_job_publishes_marts_that_reconcile(spark, sf001, scratch):
+    from ridelake.schema import RANKING_SCHEMA, HOUR, ROUTE
+
+    suites = spark.read.parquet(f"{sf001}/expectation_suites.parquet")
+    work = os.path.join(scratch, "job")
+    targets = P.PublishTargets.under(os.path.join(scratch, "out"), "JOB_CHECK")
+    report = P.run_ride_job(spark, I.ride_messages_source(sf001), suites, work, suite_name="rides_columns_only", targets=targets)
+    assert Q.verdict(report)
+    clean = spark.table("JOB_CHECK")
+    assert_same_rows(clean, duck(sf001, I.CONSUME_RIDE_TOPIC_SQL))
+    n = clean.count()
+    root = targets.marts_root
+    for dataset, keys in [
+        ("taxi_fare_amount", MONTH),
+        ("taxi_fare_amount_per_hour", MONTH + HOUR),
+        ("taxi_ride_local", MONTH + ROUTE),
+        ("taxi_ride_local_per_hour", MONTH + HOUR + ROUTE),
+    ]:
+        mart = read_dataset(spark, f"{root}/{dataset}", mart_schema(keys))
+        assert mart.agg(F.sum("total_ride")).first()[0] == n
+    ranking = read_dataset(spark, f"{root}/taxi_ride_local_ranking", RANKING_SCHEMA)
+    assert ranking.agg(F.sum("total_ride")).first()[0] == n
+    assert ranking.where("ride_rank = 1").count() >= ranking.select("pickup_year_month").distinct().count()
