@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.codec import decode_steps, encode_line
-from ridelake.operators.columns import materialized
+from ridelake.operators.columns import materialized, spread
 from ridelake.schema import DEFAULT_TOPIC
 
 
@@ -47,7 +47,7 @@ def with_line(records: DataFrame, value: str = "value", line: str = "line") -> D
     predicates on fields of the line never re-run the JSON parsing.
     """
     text = f"_{line}_text"
-    df = records.withColumn(text, F.col(value).cast("string"))
+    df = spread(records).withColumn(text, F.col(value).cast("string"))
     steps = decode_steps(text, line)
     for name, expr in steps[:-1]:
         df = materialized(df, name, expr)
