@@ -250,3 +250,19 @@ def test_fare_per_km_against_python(spark, sf01):
         assert got[k].total_km == pytest.approx(km, rel=1e-9)
         assert got[k].total_fare_amount == float(fare)
         assert got[k].fare_per_km == pytest.approx(float(fare) / km, rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_validate_landing_rows_against_python(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
+    report = {r.expectation_index: r for r in P.validate_landing_rows(spark, d).collect()}
+    raw = duck(d, "SELECT * FROM ride_landing").to_dict("records")
+    raw = [{k: (None if (v is None or (isinstance(v, float) and math.isnan(v))) else v) for k, v in r.items()} for r in raw]
+    suite = duck(d, "SELECT suite_json FROM expectation_suites WHERE suite_name = 'rides_default'")["suite_json"][0]
+    wants = _python_report(raw, list(RIDE_COLUMNS), suite)
+    assert len(report) == len(wants) == 15
+    for want in wants:
+        got = report[want["expectation_index"]]
+        assert (got.success, got.element_count, got.unexpected_count, got.sample) == (
+            want["success"], want["element_count"], want["unexpected_count"], want["sample"]
+        )
