@@ -176,3 +176,20 @@ def passenger_count_mix(clean: DataFrame) -> DataFrame:
         "total_ride",
         (F.col("total_ride") / F.col("_month_rides")).alias("share"),
     )
+
+
+def location_hour_profile(clean: DataFrame) -> DataFrame:
+    """Rides per pickup location and hour of day, with each hour's share of the location.
+
+    Both counts are aggregations with map-side partial counts; the per-location
+    totals are joined back on the location, so a location holding many rides
+    never lands in a single window partition.
+    """
+    per_hour = clean.groupBy(*PICKUP_LOCATION, "pickup_hour").agg(F.count(F.lit(1)).alias("total_ride"))
+    per_location = clean.groupBy(*PICKUP_LOCATION).agg(F.count(F.lit(1)).alias("_location_rides"))
+    return per_hour.join(per_location, on=list(PICKUP_LOCATION)).select(
+        *PICKUP_LOCATION,
+        "pickup_hour",
+        "total_ride",
+        (F.col("total_ride") / F.col("_location_rides")).alias("share"),
+    )

@@ -119,6 +119,11 @@ def passenger_count_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.passenger_count_mix(clean_landing(spark, tables_dir))
 
 
+def pickup_location_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hourly demand profile of every pickup location: rides per hour of day and their share."""
+    return M.location_hour_profile(clean_landing(spark, tables_dir))
+
+
 def ride_fare_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of rides and fares over the whole clean table, to reconcile the marts."""
     return M.ride_fare_totals(clean_landing(spark, tables_dir))
@@ -208,3 +213,9 @@ ORDER_BY_RIDES_SQL = (
     f"WITH m AS ({TAXI_RIDE_LOCAL_SQL}) SELECT CAST(row_number() OVER (ORDER BY total_ride DESC, "
     f"pickup_year, pickup_year_month, {_ROUTE}) AS BIGINT) AS position, * FROM m"
 )
+PICKUP_LOCATION_HOUR_PROFILE_SQL = (
+    f"WITH clean AS ({CLEAN_ROWS_SQL}) SELECT pickup_longitude, pickup_latitude, pickup_hour, "
+    "CAST(count(*) AS BIGINT) AS total_ride, "
+    "count(*) / CAST(sum(count(*)) OVER (PARTITION BY pickup_longitude, pickup_latitude) AS DOUBLE) AS share "
+    "FROM clean GROUP BY pickup_longitude, pickup_latitude, pickup_hour"
+)

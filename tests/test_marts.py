@@ -24,6 +24,7 @@ UNORDERED = [
     (P.route_ranking_overall, P.ROUTE_RANKING_OVERALL_SQL),
     (P.passenger_count_mix, P.PASSENGER_COUNT_MIX_SQL),
     (P.ride_fare_totals, P.RIDE_FARE_TOTALS_SQL),
+    (P.pickup_location_hour_profile, P.PICKUP_LOCATION_HOUR_PROFILE_SQL),
     (P.write_partitioned_month_mart, P.RIDE_PER_MONTH_SQL),
 ]
 
