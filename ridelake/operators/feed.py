@@ -40,11 +40,13 @@ def redelivered_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def late_rides_by_month(records: DataFrame) -> DataFrame:
-    """Per pickup month: records, records arriving after the month ended, longest delay.
+def arrival_delays(records: DataFrame) -> DataFrame:
+    """Per ride record with an exact UTC pickup time: its pickup month, lateness and delay.
 
     Only records whose pickup time is exactly ``YYYY-MM-DD HH:MM:SS UTC`` for a
-    real instant count. Month ends are computed in UTC from the month text.
+    real instant count. A record is late when it arrived at or after the first
+    instant of the month after its pickup month (UTC); the delay is arrival
+    minus pickup in hours, negative when the record predates the ride.
     """
     decoded = with_line(records.select("timestamp", "value"))
     rides = decoded.select("timestamp", F.get(F.split(F.col("line"), ",", -1), 2).alias("pickup_datetime"))
@@ -62,16 +64,21 @@ def late_rides_by_month(records: DataFrame) -> DataFrame:
         F.lit("UTC"),
     )
     delay_hours = (F.unix_micros("timestamp") - F.unix_micros("pickup_ts")).cast("double") / MICROS_PER_HOUR
-    return (
-        rides.select(
-            F.substring("pickup_datetime", 1, 7).alias("pickup_year_month"),
-            (F.unix_micros("timestamp") >= F.unix_micros(next_start)).alias("late"),
-            delay_hours.alias("delay_hours"),
-        )
-        .groupBy("pickup_year_month")
-        .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_if("late").alias("late_records"),
-            F.max("delay_hours").alias("max_delay_hours"),
-        )
+    return rides.select(
+        F.substring("pickup_datetime", 1, 7).alias("pickup_year_month"),
+        (F.unix_micros("timestamp") >= F.unix_micros(next_start)).alias("late"),
+        delay_hours.alias("delay_hours"),
     )
+
+
+def late_metrics():
+    return [
+        F.count(F.lit(1)).alias("records"),
+        F.count_if("late").alias("late_records"),
+        F.max("delay_hours").alias("max_delay_hours"),
+    ]
+
+
+def late_rides_by_month(records: DataFrame) -> DataFrame:
+    """Per pickup month: records, records arriving after that month ended, longest delay."""
+    return arrival_delays(records).groupBy("pickup_year_month").agg(*late_metrics())

@@ -18,6 +18,7 @@ from ridelake.sources.tables import read_dataset
 from ridelake.sources.topics import SOURCE_COLUMNS, TopicSource
 from ridelake.streaming import stateful
 from ridelake.streaming.checkpoints import resolve
+from ridelake.streaming.feed import LATE_BATCH_SCHEMA, watch_late_records
 from ridelake.streaming.ingest import drain, land, memory_table, parse_records, read_landed, snapshot
 from ridelake.streaming.quality import validate_batches
 from ridelake.workspace import job_folder, read_table
@@ -111,6 +112,16 @@ def stream_quality_per_batch(
     return spark.read.parquet(f"{work}/reports").orderBy("batch_id", "expectation_index")
 
 
+def stream_late_records_per_batch(
+    spark: SparkSession, tables_dir: str, topics: str = "transactions,transactions_backfill", **options: str
+) -> DataFrame:
+    """Per micro-batch of the ride topics: records, late records and the longest delay."""
+    work = job_folder(spark, "stream_late")
+    records = ride_messages_source(tables_dir, **options).stream(spark, topics)
+    drain(watch_late_records(records, f"{work}/batches", f"{work}/checkpoint"))
+    return spark.read.schema(LATE_BATCH_SCHEMA).parquet(f"{work}/batches").orderBy("batch_id")
+
+
 def drain_topics(spark: SparkSession, source: TopicSource, work: str, topics: Iterable[str] = (DEFAULT_TOPIC,)) -> DataFrame:
     """Land every available record of ``topics`` under ``work``; return all rows landed so far."""
     parsed = parse_records(source.stream(spark, list(topics)))

@@ -346,3 +346,28 @@ def test_ride_job_publishes_marts_that_reconcile(spark, sf001, scratch):
     ranking = read_dataset(spark, f"{root}/taxi_ride_local_ranking", RANKING_SCHEMA)
     assert ranking.agg(F.sum("total_ride")).first()[0] == n
     assert ranking.where("ride_rank = 1").count() >= ranking.select("pickup_year_month").distinct().count()
+
+
+def test_late_records_per_batch_add_up_to_the_batch_totals(spark, sf01, scratch):
+    import pyarrow.parquet as pq
+
+    from ridelake.plans.messages import late_rides_by_month
+    from ridelake.sources.topics import TopicSource
+    from ridelake.streaming.feed import LATE_BATCH_SCHEMA, watch_late_records
+    from ridelake.streaming.ingest import drain
+
+    table = pq.read_table(f"{sf01}/ride_messages.parquet")
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    third = table.num_rows // 3
+    for i, (start, length) in enumerate([(0, third), (third, third), (2 * third, table.num_rows - 2 * third)]):
+        pq.write_table(table.slice(start, length), os.path.join(topic, f"part-{i}.parquet"))
+    src = TopicSource.parquet_folder(topic, maxFilesPerTrigger="1")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    drain(watch_late_records(src.stream(spark, "transactions,transactions_backfill"), out, ckpt))
+    batches = spark.read.schema(LATE_BATCH_SCHEMA).parquet(out).collect()
+    assert len(batches) == 3
+    months = late_rides_by_month(spark, sf01).collect()
+    assert sum(b.records for b in batches) == sum(m.records for m in months)
+    assert sum(b.late_records for b in batches) == sum(m.late_records for m in months)
+    assert max(b.max_delay_hours for b in batches) == max(m.max_delay_hours for m in months)
