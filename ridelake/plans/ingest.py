@@ -10,7 +10,7 @@ from ridelake.operators.rides import clean_rides, dedup_rows, drop_incomplete, r
 from ridelake.schema import DEFAULT_TOPIC, RIDE_COLUMNS, RIDE_SCHEMA, RIDE_TABLE
 from ridelake.sources.tables import save_table, scan_table
 from ridelake.sources.topics import TopicSource
-from ridelake.streaming.ingest import POSITION, drain, land, parse_records, read_landed, snapshot
+from ridelake.streaming.ingest import drain, land, parse_records, read_landed, snapshot
 from ridelake.workspace import job_folder, read_table
 
 LANDED_SCHEMA = "partition int, offset bigint, " + ", ".join(f"{c} string" for c in RIDE_COLUMNS)
@@ -84,9 +84,6 @@ def dedup_landed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_rows(read_table(spark, tables_dir, "ride_landing"))
 
 
-__all__ = ["POSITION", "consume", "consume_ride_topic", "clean_topic_rows"]
-
-
 # --- SQL statements of the same results ---
 
 
