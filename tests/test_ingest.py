@@ -55,3 +55,13 @@ def test_consume_rerun_on_same_checkpoint_adds_nothing(spark, sf001, scratch):
     second = P.consume(spark, source, scratch).count()
     assert first == second
     assert spark.read.parquet(os.path.join(scratch, "landing")).count() == landed
+
+
+def test_topic_table_stored_as_a_folder(spark, sf001, scratch):
+    tables = os.path.join(scratch, "tables")
+    spark.read.parquet(f"{sf001}/ride_messages.parquet").repartition(3).write.parquet(
+        os.path.join(tables, "ride_messages.parquet")
+    )
+    src = P.ride_messages_source(tables)
+    got = P.consume(spark, src, os.path.join(scratch, "work"))
+    assert_same_rows(got, duck(sf001, P.CONSUME_RIDE_TOPIC_SQL))
