@@ -78,8 +78,10 @@ def number_lines(raw: DataFrame) -> DataFrame:
         F.sum("_n").alias("_lines"), F.sum("_bytes").alias("_bytes"), F.max("_size").alias("_size")
     )
     # Bytes read plus one separator between lines equal the size, unless the
-    # file ends with a newline; then one empty line follows it.
-    trailing = files.where(F.col("_size") - (F.col("_bytes") - 1) == 1).select(
+    # file ends with a newline; then one empty line follows it. The size of a
+    # compressed file says nothing about its text, so none is added there.
+    compressed = F.lower(F.col("file_path")).rlike(r"\.(gz|bz2|zst|lz4|snappy|deflate|xz)$")
+    trailing = files.where(~compressed & (F.col("_size") - (F.col("_bytes") - 1) == 1)).select(
         "file_path", (F.col("_lines") + 1).cast("long").alias("line_no"), F.lit("").alias("line")
     )
     return lines.unionByName(trailing)

@@ -171,3 +171,14 @@ def test_fare_rounding_half_away_from_zero(spark):
     texts = ["1.0000005", "-1.0000005", " 9.5", "abc", "N/A", "$12.50", "NaN", "", "1e5", "+3", ".5", "5.", "0"]
     got = [r.f for r in spark.createDataFrame([(t,) for t in texts], "t string").select(fare_value(F.col("t")).cast("string").alias("f")).collect()]
     assert got == ["1.000001", "-1.000001", "9.500000", None, None, None, None, None, None, "3.000000", "0.500000", "5.000000", "0.000000"]
+
+
+def test_scan_lines_reads_compressed_files(spark, scratch):
+    import gzip
+
+    # Made-up lines in a compressed file.
+    lines = ["key,fare", "k1,7.5\r", "k2,8"]
+    with gzip.open(os.path.join(scratch, "a.csv.gz"), "wt", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(lines))
+    got = sorted(tuple(r) for r in scan_lines(spark, scratch).collect())
+    assert got == [("a.csv.gz", i + 1, line) for i, line in enumerate(lines)]
