@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.operators.messages import with_line
@@ -37,10 +39,27 @@ def rejected_records(records: DataFrame) -> DataFrame:
     # Decode once: the three uses below read the checkpointed rows.
     tagged = rows.withColumn("reason", reason).checkpoint(eager=True)
     dropped = tagged.where(F.col("reason").isNotNull()).select("partition", "offset", "line", "reason")
-    complete = tagged.where(F.col("reason").isNull())
-    firsts = complete.groupBy(*RIDE_COLUMNS).agg(F.min(F.struct("partition", "offset")).alias("_first"))
-    first_positions = firsts.select(F.col("_first.partition").alias("partition"), F.col("_first.offset").alias("offset"))
-    duplicates = complete.join(first_positions, on=["partition", "offset"], how="left_anti").select(
+    complete = tagged.where(F.col("reason").isNull()).withColumn("_pos", position_key(F.col("partition"), F.col("offset")))
+    firsts = complete.groupBy(*RIDE_COLUMNS).agg(F.min("_pos").alias("_pos")).select("_pos")
+    duplicates = complete.join(firsts, on="_pos", how="left_anti").select(
         "partition", "offset", "line", F.lit(DUPLICATE).alias("reason")
     )
     return dropped.unionByName(duplicates)
+
+
+# Every int partition and bigint offset, shifted to be non-negative, fits in
+# these many digits; the pair becomes one 30-digit decimal.
+_INT_SHIFT = Decimal(2**31)
+_LONG_SHIFT = Decimal(2**63)
+_OFFSET_SPAN = Decimal(10**20)
+
+
+def position_key(partition: Column, offset: Column) -> Column:
+    """(partition, offset) as one exact decimal that orders like the pair.
+
+    A decimal minimum runs in Spark's hash aggregation, where a minimum over a
+    struct would fall back to sorting every row.
+    """
+    p = partition.cast("decimal(30,0)") + F.lit(_INT_SHIFT)
+    o = offset.cast("decimal(30,0)") + F.lit(_LONG_SHIFT)
+    return (p * F.lit(_OFFSET_SPAN) + o).cast("decimal(30,0)")

@@ -132,3 +132,23 @@ REDELIVERED_MESSAGES_SQL = (
     "max(\"timestamp\") AS last_timestamp FROM ride_messages WHERE value IS NOT NULL GROUP BY topic, value HAVING count(*) >= 2"
 )
 PUBLISH_MESSAGES_SQL = "SELECT topic, value FROM ride_messages WHERE value IS NOT NULL"
+
+
+def _quarantine_sql() -> str:
+    from ridelake.plans.ingest import DECODED_LINES_SQL, rides_from_lines_sql
+    from ridelake.schema import RIDE_COLUMNS
+
+    rows = rides_from_lines_sql(f"({DECODED_LINES_SQL}) WHERE topic = 'transactions'", '"partition", "offset", line')
+    cols = ", ".join(RIDE_COLUMNS)
+    missing = " OR ".join(f"{c} IS NULL" for c in RAW_FIELDS)
+    return (
+        f"WITH r AS ({rows}), t AS (SELECT *, CASE WHEN line IS NULL THEN 'undecodable' "
+        f"WHEN {missing} THEN 'missing_field' WHEN pickup_hour IS NULL THEN 'no_pickup_hour' END AS reason FROM r), "
+        f"d AS (SELECT *, row_number() OVER (PARTITION BY {cols} ORDER BY \"partition\", \"offset\") AS rn "
+        "FROM t WHERE reason IS NULL) "
+        "SELECT \"partition\", \"offset\", line, reason FROM t WHERE reason IS NOT NULL "
+        "UNION ALL SELECT \"partition\", \"offset\", line, 'duplicate' FROM d WHERE rn > 1"
+    )
+
+
+QUARANTINE_REJECTED_RIDES_SQL = _quarantine_sql()

@@ -21,6 +21,7 @@ CASES = [
     (P.message_volume_per_hour, P.MESSAGE_VOLUME_PER_HOUR_SQL),
     (P.redelivered_messages, P.REDELIVERED_MESSAGES_SQL),
     (P.publish_topic_messages, P.PUBLISH_MESSAGES_SQL),
+    (P.quarantine_rejected_rides, P.QUARANTINE_REJECTED_RIDES_SQL),
 ]
 
 
@@ -156,3 +157,19 @@ def test_quarantine_law(spark, sf01):
     assert rejected.select("partition", "offset").distinct().count() == rejected.count()
     reasons = {r.reason for r in rejected.select("reason").distinct().collect()}
     assert reasons <= {"undecodable", "missing_field", "no_pickup_hour", "duplicate"}
+
+
+def test_position_key_orders_like_the_pair(spark):
+    from ridelake.operators.quarantine import position_key
+
+    pairs = [(-(2**31), -(2**63)), (-(2**31), 2**63 - 1), (-1, 0), (0, -5), (0, 0), (0, 1), (1, -(2**63)), (2**31 - 1, 2**63 - 1)]
+    df = spark.createDataFrame(pairs, "partition int, offset bigint")
+    keys = [r.k for r in df.select(position_key(F.col("partition"), F.col("offset")).alias("k")).collect()]
+    assert keys == sorted(keys) and len(set(keys)) == len(keys)
+
+
+def test_quarantine_plan_uses_hash_aggregation(spark, sf001):
+    from ridelake.operators.messages import filter_topic
+
+    rejected = rejected_records(filter_topic(spark.read.parquet(f"{sf001}/ride_messages.parquet")))
+    assert "SortAggregate" not in rejected._jdf.queryExecution().executedPlan().toString()
