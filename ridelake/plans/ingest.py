@@ -115,12 +115,17 @@ def rides_from_lines_sql(source: str, keep: str) -> str:
 
 
 _JSON_CONTENT = "CASE WHEN json_valid({x}) AND json_type({x}) = 'VARCHAR' THEN json_extract_string({x}, '$') END"
-DECODED_LINES_SQL = (
-    "WITH r AS (SELECT topic, \"partition\", \"offset\", decode(value) AS v FROM ride_messages), "
-    f"a AS (SELECT *, {_JSON_CONTENT.format(x='v')} AS c1 FROM r), "
-    f"b AS (SELECT *, {_JSON_CONTENT.format(x='c1')} AS c2 FROM a) "
-    "SELECT topic, \"partition\", \"offset\", CASE WHEN suffix(c2, chr(10)) THEN c2[1:length(c2) - 1] ELSE c2 END AS line FROM b"
-)
+def decoded_lines_sql(keep: str = 'topic, "partition", "offset"') -> str:
+    """SQL of the decoded ``line`` of every ``ride_messages`` record, after the ``keep`` columns."""
+    return (
+        f"WITH r AS (SELECT {keep}, decode(value) AS v FROM ride_messages), "
+        f"a AS (SELECT *, {_JSON_CONTENT.format(x='v')} AS c1 FROM r), "
+        f"b AS (SELECT *, {_JSON_CONTENT.format(x='c1')} AS c2 FROM a) "
+        f"SELECT {keep}, CASE WHEN suffix(c2, chr(10)) THEN c2[1:length(c2) - 1] ELSE c2 END AS line FROM b"
+    )
+
+
+DECODED_LINES_SQL = decoded_lines_sql()
 _CLEAN = " AND ".join(f"{c} IS NOT NULL" for c in RIDE_COLUMNS)
 _COLS = ", ".join(RIDE_COLUMNS)
 TOPIC_RIDES_SQL = rides_from_lines_sql(

@@ -152,3 +152,22 @@ def _quarantine_sql() -> str:
 
 
 QUARANTINE_REJECTED_RIDES_SQL = _quarantine_sql()
+
+
+def _late_rides_sql() -> str:
+    from ridelake.plans.ingest import decoded_lines_sql
+
+    return (
+        f"WITH d AS ({decoded_lines_sql('topic, \"timestamp\"')}), "
+        "p AS (SELECT \"timestamp\", string_split(line, ',')[3] AS pickup_datetime FROM d "
+        "WHERE topic IN ('transactions', 'transactions_backfill')), "
+        "t AS (SELECT *, CASE WHEN regexp_full_match(pickup_datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC') "
+        "THEN try_strptime(pickup_datetime, '%Y-%m-%d %H:%M:%S UTC') END AS pickup_ts FROM p) "
+        "SELECT substr(pickup_datetime, 1, 7) AS pickup_year_month, CAST(count(*) AS BIGINT) AS records, "
+        "CAST(count(*) FILTER (WHERE epoch_us(\"timestamp\") >= epoch_us(date_trunc('month', pickup_ts) + INTERVAL 1 MONTH)) AS BIGINT) AS late_records, "
+        "max((epoch_us(\"timestamp\") - epoch_us(pickup_ts)) / 3600000000.0) AS max_delay_hours "
+        "FROM t WHERE pickup_ts IS NOT NULL GROUP BY 1"
+    )
+
+
+LATE_RIDES_BY_MONTH_SQL = _late_rides_sql()

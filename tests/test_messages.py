@@ -22,6 +22,7 @@ CASES = [
     (P.redelivered_messages, P.REDELIVERED_MESSAGES_SQL),
     (P.publish_topic_messages, P.PUBLISH_MESSAGES_SQL),
     (P.quarantine_rejected_rides, P.QUARANTINE_REJECTED_RIDES_SQL),
+    (P.late_rides_by_month, P.LATE_RIDES_BY_MONTH_SQL),
 ]
 
 
