@@ -21,11 +21,12 @@ from tests.oracle import assert_same_rows, duck
     "job,sql",
     [
         (P.expect_not_null, P.EXPECT_NOT_NULL_SQL),
+        (P.expect_column_set, P.EXPECT_COLUMN_SET_SQL),
         (P.conflicting_keys, P.CONFLICTING_KEYS_SQL),
         (P.expect_unique, P.EXPECT_UNIQUE_SQL),
         (A.ride_column_profile, A.RIDE_COLUMN_PROFILE_SQL),
     ],
-    ids=["expect_not_null", "conflicting_keys", "expect_unique", "ride_column_profile"],
+    ids=["expect_not_null", "expect_column_set", "conflicting_keys", "expect_unique", "ride_column_profile"],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.001"])
 def test_matches_sql(spark, data_root, folder, job, sql):
