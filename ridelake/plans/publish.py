@@ -108,3 +108,16 @@ def ride_end_to_end(spark: SparkSession, tables_dir: str, suite_name: str = DEFA
     """The end-to-end ride job over ``ride_messages`` with a stored suite."""
     suites = read_table(spark, tables_dir, "expectation_suites")
     return run_ride_job(spark, ride_messages_source(tables_dir), suites, job_folder(spark, "ride_job"), suite_name=suite_name)
+
+
+# --- SQL statement of the report, over views of the tables ---
+
+
+def _report_sql() -> str:
+    from ridelake.plans.ingest import CONSUME_RIDE_TOPIC_SQL
+    from ridelake.plans.quality import report_sql
+
+    return report_sql(CONSUME_RIDE_TOPIC_SQL, DEFAULT_SUITE)
+
+
+RIDE_END_TO_END_SQL = _report_sql()
