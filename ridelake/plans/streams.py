@@ -39,7 +39,7 @@ def stream_source(spark: SparkSession, tables_dir: str, topics: str = DEFAULT_TO
         records.select(*cols)
         .writeStream.format("parquet")
         .option("path", f"{work}/records")
-        .option("checkpointLocation", resolve(spark, f"{work}/checkpoint"))
+        .option("checkpointLocation", resolve(f"{work}/checkpoint"))
         .trigger(availableNow=True)
         .start()
     )

@@ -10,34 +10,38 @@ always resumed, so progress is never dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyarrow import fs as pafs
 
+from ridelake.workspace import local_path
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
+def _filesystem(path: str):
+    local = local_path(path)
+    if local is not None:
+        return pafs.LocalFileSystem(), local
+    return pafs.FileSystem.from_uri(path)
 
-def _has_no_progress_but_files(spark: SparkSession, checkpoint: str) -> bool:
-    fs, path = _fs(spark, f"{checkpoint}/offsets")
-    if not fs.exists(path):
+
+def _exists(path: str) -> bool:
+    fs, p = _filesystem(path)
+    return fs.get_file_info(p).type != pafs.FileType.NotFound
+
+
+def _has_no_progress_but_files(checkpoint: str) -> bool:
+    fs, p = _filesystem(f"{checkpoint}/offsets")
+    if fs.get_file_info(p).type != pafs.FileType.Directory:
         return False
-    names = [s.getPath().getName() for s in fs.listStatus(path)]
-    return bool(names) and not any(not n.startswith(".") for n in names)
+    names = [info.base_name for info in fs.get_file_info(pafs.FileSelector(p))]
+    return bool(names) and all(n.startswith(".") for n in names)
 
 
-def resolve(spark: SparkSession, checkpoint: str) -> str:
+def resolve(checkpoint: str) -> str:
     """The folder to run with: ``checkpoint`` or its latest restart sibling."""
-    candidates = [checkpoint]
     n = 1
-    while True:
-        fs, path = _fs(spark, f"{checkpoint}-restart-{n}")
-        if not fs.exists(path):
-            break
-        candidates.append(f"{checkpoint}-restart-{n}")
+    current = checkpoint
+    while _exists(f"{checkpoint}-restart-{n}"):
+        current = f"{checkpoint}-restart-{n}"
         n += 1
-    current = candidates[-1]
-    if _has_no_progress_but_files(spark, current):
+    if _has_no_progress_but_files(current):
         return f"{checkpoint}-restart-{n}"
     return current

@@ -28,7 +28,7 @@ def watch_late_records(records: DataFrame, output: str, checkpoint: str) -> Stre
 
     return (
         records.writeStream.foreachBatch(summarize)
-        .option("checkpointLocation", resolve(records.sparkSession, checkpoint))
+        .option("checkpointLocation", resolve(checkpoint))
         .trigger(availableNow=True)
         .start()
     )

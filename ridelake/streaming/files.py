@@ -64,7 +64,7 @@ def ingest_files(
 
     return (
         lines.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", resolve(spark, checkpoint))
+        .option("checkpointLocation", resolve(checkpoint))
         .trigger(availableNow=True)
         .start()
     )

@@ -37,7 +37,7 @@ def land(parsed: DataFrame, path: str, checkpoint: str, available_now: bool = Tr
     writer = (
         parsed.writeStream.format("parquet")
         .option("path", path)
-        .option("checkpointLocation", resolve(parsed.sparkSession, checkpoint))
+        .option("checkpointLocation", resolve(checkpoint))
         .outputMode("append")
     )
     if name:

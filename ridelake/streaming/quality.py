@@ -55,7 +55,7 @@ def validate_batches(
 
     return (
         parsed.writeStream.foreachBatch(check_batch)
-        .option("checkpointLocation", resolve(parsed.sparkSession, checkpoint))
+        .option("checkpointLocation", resolve(checkpoint))
         .trigger(availableNow=True)
         .start()
     )

@@ -62,7 +62,7 @@ def write_month_totals(totals: DataFrame, path: str, checkpoint: str) -> Streami
     return (
         totals.writeStream.outputMode("update")
         .foreachBatch(upsert)
-        .option("checkpointLocation", resolve(totals.sparkSession, checkpoint))
+        .option("checkpointLocation", resolve(checkpoint))
         .trigger(availableNow=True)
         .start()
     )
