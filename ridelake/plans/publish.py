@@ -1,13 +1,14 @@
 """The quality gate and the end-to-end ride job.
 
-One clean snapshot is materialised first; the suite is evaluated on it, and
-only when every expectation passes are the clean table and the five marts
-written from that same snapshot. On a failing verdict nothing is written, and
-the report is returned either way.
+One clean snapshot is written first; the suite is evaluated on it, and only
+when every expectation passes does the clean table become that snapshot and
+are the five marts written from it. On a failing verdict nothing is
+published, and the report is returned either way.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from ridelake.operators.rides import clean_rides
 from ridelake.plans.ingest import ride_messages_source
 from ridelake.plans.streams import drain_topics
 from ridelake.schema import DEFAULT_TOPIC, MONTH, REPORT_SCHEMA, RIDE_TABLE
-from ridelake.sources.tables import save_table, write_partitioned
+from ridelake.sources.tables import register_table, write_partitioned
 from ridelake.sources.topics import TopicSource
 from ridelake.workspace import job_folder, read_table
 
@@ -30,24 +31,27 @@ MART_NAMES = ("ride_per_month", "ride_amount_per_hour", "taxi_ride_local", "taxi
 
 @dataclass(frozen=True)
 class PublishTargets:
-    """Where a passing run publishes: the clean table and the mart datasets."""
+    """Where a passing run publishes: the mart datasets and the name of the clean table."""
 
     marts_root: str
-    table_path: str
     table_name: str = RIDE_TABLE
 
     @staticmethod
     def under(root: str, table_name: str = RIDE_TABLE) -> "PublishTargets":
-        return PublishTargets(f"{root}/analytics", f"{root}/tables/{table_name}", table_name)
+        return PublishTargets(f"{root}/analytics", table_name)
 
 
-def publish_all(clean: DataFrame, targets: PublishTargets) -> None:
-    """Save the clean table and write the five marts, each replacing its dataset."""
-    save_table(clean, targets.table_name, targets.table_path)
+def publish_all(snapshot: DataFrame, snapshot_path: str, targets: PublishTargets) -> None:
+    """Register the stored snapshot as the clean table and write the five marts from it.
+
+    The clean table is the snapshot's own files, so publishing it copies
+    nothing; each mart replaces its whole dataset.
+    """
+    register_table(snapshot.sparkSession, targets.table_name, snapshot_path)
     for name in MART_NAMES:
-        write_partitioned(M.mart_for(clean, name), f"{targets.marts_root}/{M.DATASETS[name]}")
+        write_partitioned(M.mart_for(snapshot, name), f"{targets.marts_root}/{M.DATASETS[name]}")
     write_partitioned(
-        M.rank_routes(clean, MONTH), f"{targets.marts_root}/{M.DATASETS['taxi_ride_local_ranking']}"
+        M.rank_routes(snapshot, MONTH), f"{targets.marts_root}/{M.DATASETS['taxi_ride_local_ranking']}"
     )
 
 
@@ -61,19 +65,23 @@ def gate(
 ) -> DataFrame:
     """Validate ``clean`` with ``suite_name``; publish only on a passing verdict.
 
-    The snapshot is checkpointed once, so validation and every write read the
-    same rows; the report is written under ``work`` and returned read back.
+    The clean rows are written once, to a new snapshot folder under ``work``;
+    validation and every mart read that snapshot, and on a pass the clean
+    table is pointed at it. On a fail nothing outside ``work`` changes. The
+    report is written under ``work`` and returned read back.
     """
     if suites.where(F.col("suite_name") == suite_name).isEmpty():
         # A missing suite is an error, not an empty suite: nothing would guard the publish.
         raise ValueError(f"no expectation suite named {suite_name!r}")
-    snapshot = clean.checkpoint(eager=True)
+    snapshot_path = f"{work}/snapshot-{uuid.uuid4().hex}"
+    clean.write.mode("errorifexists").parquet(snapshot_path)
+    snapshot = spark.read.schema(clean.schema).parquet(snapshot_path)
     report = Q.validate(snapshot, suites, suite_name)
     report_path = f"{work}/report"
     report.write.mode("overwrite").parquet(report_path)
     stored = spark.read.schema(REPORT_SCHEMA).parquet(report_path)
     if Q.verdict(stored):
-        publish_all(snapshot, targets)
+        publish_all(snapshot, snapshot_path, targets)
     return Q.report_order(stored)
 
 

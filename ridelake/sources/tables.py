@@ -23,6 +23,19 @@ def save_table(df: DataFrame, name: str, path: str) -> None:
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
 
 
+def register_table(spark: SparkSession, name: str, path: str) -> None:
+    """Make catalog table ``name`` read the Parquet files already at ``path``.
+
+    Nothing is copied. An existing table is pointed at the new location in one
+    catalog change, so readers see the old or the new rows, never a mix.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def scan_table(spark: SparkSession, name: str) -> DataFrame:
     """Read a catalog table by name, fresh from storage."""
     spark.catalog.refreshTable(name)
