@@ -52,6 +52,28 @@ def fare_metrics(fare_amount: str = "fare_amount") -> list[Column]:
     ]
 
 
+def fare_cube(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rides, exact fare sum and fare count per ``keys``: a base every coarser mart rolls up from."""
+    fare = fare_value(F.col("fare_amount"))
+    return clean.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_rides"), F.sum(fare).alias("_fare_sum"), F.count(fare).alias("_fares")
+    )
+
+
+def rollup(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The mart grouped by ``keys`` (a subset of the cube's keys), from a :func:`fare_cube`.
+
+    Sums of exact decimals and counts add up, so the result equals
+    aggregating the clean rows directly, while reading the much smaller cube.
+    """
+    total = F.sum("_fare_sum")
+    return cube.groupBy(*keys).agg(
+        F.sum("_rides").cast("long").alias("total_ride"),
+        F.try_divide(total.cast("double"), F.sum("_fares")).alias("average_fare_amount"),
+        total.cast("double").alias("total_fare_amount"),
+    )
+
+
 def ride_mart(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rides and fares per distinct value of ``keys`` (partial + final aggregation)."""
     return clean.groupBy(*keys).agg(*fare_metrics())
@@ -99,13 +121,17 @@ def count_ranks(counts: DataFrame, within: Sequence[str]) -> DataFrame:
 
 
 def rank_routes(clean: DataFrame, within: Sequence[str] = MONTH) -> DataFrame:
-    """Routes with ``total_ride`` and ``ride_rank`` within ``within``; ties share a rank.
+    """Routes with ``total_ride`` and ``ride_rank`` within ``within``; ties share a rank."""
+    return rank_counts(route_counts(clean, within), within)
+
+
+def rank_counts(counts: DataFrame, within: Sequence[str] = MONTH) -> DataFrame:
+    """Rank per-route ``total_ride`` counts within ``within``.
 
     The ranks of the totals are joined back on (``within``, ``total_ride``).
     That side is small, so adaptive execution broadcasts it; otherwise the
     skew-join split handles the many routes sharing the smallest totals.
     """
-    counts = route_counts(clean, within)
     ranks = count_ranks(counts, within)
     return counts.join(ranks, on=[*within, "total_ride"]).select(
         *within, *ROUTE, "total_ride", "ride_rank"

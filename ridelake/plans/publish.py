@@ -20,7 +20,7 @@ from ridelake.operators import quality as Q
 from ridelake.operators.rides import clean_rides
 from ridelake.plans.ingest import ride_messages_source
 from ridelake.plans.streams import drain_topics
-from ridelake.schema import DEFAULT_TOPIC, MONTH, REPORT_SCHEMA, RIDE_TABLE
+from ridelake.schema import DEFAULT_TOPIC, MONTH, REPORT_SCHEMA, RIDE_TABLE, ROUTE
 from ridelake.sources.tables import register_table, write_partitioned
 from ridelake.sources.topics import TopicSource
 from ridelake.workspace import job_folder, read_table
@@ -41,17 +41,25 @@ class PublishTargets:
         return PublishTargets(f"{root}/analytics", table_name)
 
 
-def publish_all(snapshot: DataFrame, snapshot_path: str, targets: PublishTargets) -> None:
+def publish_all(snapshot: DataFrame, snapshot_path: str, targets: PublishTargets, work: str) -> None:
     """Register the stored snapshot as the clean table and write the five marts from it.
 
     The clean table is the snapshot's own files, so publishing it copies
-    nothing; each mart replaces its whole dataset.
+    nothing. The snapshot is aggregated once, at the finest mart grain, into a
+    cube of exact fare sums and counts under ``work``; the five marts roll up
+    from that cube, so only one aggregation reads the whole snapshot. Each
+    mart replaces its whole dataset.
     """
     register_table(snapshot.sparkSession, targets.table_name, snapshot_path)
+    finest = M.GRAINS["taxi_ride_local_per_hour"]
+    cube_path = f"{work}/cube-{uuid.uuid4().hex}"
+    M.fare_cube(snapshot, finest).write.mode("errorifexists").parquet(cube_path)
+    cube = snapshot.sparkSession.read.parquet(cube_path)
     for name in MART_NAMES:
-        write_partitioned(M.mart_for(snapshot, name), f"{targets.marts_root}/{M.DATASETS[name]}")
+        write_partitioned(M.rollup(cube, M.GRAINS[name]), f"{targets.marts_root}/{M.DATASETS[name]}")
+    route_month = M.rollup(cube, M.GRAINS["taxi_ride_local"]).select(*MONTH, *ROUTE, "total_ride")
     write_partitioned(
-        M.rank_routes(snapshot, MONTH), f"{targets.marts_root}/{M.DATASETS['taxi_ride_local_ranking']}"
+        M.rank_counts(route_month, MONTH), f"{targets.marts_root}/{M.DATASETS['taxi_ride_local_ranking']}"
     )
 
 
@@ -81,7 +89,7 @@ def gate(
     report.write.mode("overwrite").parquet(report_path)
     stored = spark.read.schema(REPORT_SCHEMA).parquet(report_path)
     if Q.verdict(stored):
-        publish_all(snapshot, snapshot_path, targets)
+        publish_all(snapshot, snapshot_path, targets, work)
     return Q.report_order(stored)
 
 

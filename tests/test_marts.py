@@ -43,3 +43,14 @@ def test_marts_on_odd_rows(spark, data_root):
     odd = f"{data_root}/odd"
     for job, sql in ORDERED + UNORDERED:
         assert_same_rows(job(spark, odd), duck(odd, sql))
+
+
+def test_rollups_equal_direct_marts(spark, sf01):
+    from ridelake.operators import marts as M
+
+    clean = P.clean_landing(spark, sf01)
+    cube = M.fare_cube(clean, M.GRAINS["taxi_ride_local_per_hour"])
+    for name in ("ride_per_month", "ride_amount_per_hour", "taxi_ride_local", "taxi_ride_local_per_hour", "rides_per_hour_of_day"):
+        direct = M.mart_for(clean, name)
+        rolled = M.rollup(cube, M.GRAINS[name]).select(*direct.columns)
+        assert direct.exceptAll(rolled).count() == 0 and rolled.exceptAll(direct).count() == 0
