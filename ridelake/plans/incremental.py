@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelake.operators.marts import ride_mart
 from ridelake.schema import MONTH, RIDE_COLUMNS, RIDE_SCHEMA, mart_schema
@@ -40,7 +41,7 @@ def refresh_month_mart(spark: SparkSession, store: str, mart: str, arrivals: Dat
 
     Only rows missing from the month-partitioned ``store`` count as new. The
     months they fall in are recomputed from the store's rows of those months
-    (read with partition pruning) plus the new rows, and only those month
+    (only those month directories are read) plus the new rows, and only those month
     partitions of the mart are rewritten; the new rows are then appended to
     the store. A rerun with the same arrivals finds nothing new and writes
     nothing; a run cut short is completed by the next one.
@@ -48,9 +49,15 @@ def refresh_month_mart(spark: SparkSession, store: str, mart: str, arrivals: Dat
     existing = read_dataset(spark, store, RIDE_SCHEMA)
     fresh = new_rows(existing, arrivals).checkpoint(eager=True)
     touched = fresh.select(*MONTH).distinct().checkpoint(eager=True)
-    if touched.isEmpty():
+    # One row per month partition to rewrite: listing them lets the scan of
+    # the store skip every other month directory.
+    months = touched.collect()
+    if not months:
         return touched
-    in_touched = existing.join(touched, on=list(MONTH), how="left_semi")
+    years = sorted({m.pickup_year for m in months})
+    year_months = sorted({m.pickup_year_month for m in months})
+    pruned = existing.where(F.col("pickup_year").isin(years) & F.col("pickup_year_month").isin(year_months))
+    in_touched = pruned.join(touched, on=list(MONTH), how="left_semi")
     write_partitioned(ride_mart(in_touched.unionByName(fresh), MONTH), mart, dynamic=True)
     fresh.write.mode("append").partitionBy(*MONTH).parquet(store)
     return touched
