@@ -24,7 +24,18 @@ def merge_new_rides(table: BatchedTable, arrivals: DataFrame) -> bool:
     are not rewritten. Returns False, writing nothing, when every arrival is
     already present, so merging the same arrivals again changes nothing.
     """
-    fresh = new_rows(table.read(), arrivals).checkpoint(eager=True)
+    arrivals = arrivals.select(*RIDE_COLUMNS).dropDuplicates().checkpoint(eager=True)
+    # Rows of other months can never equal an arrival, so only the arrivals'
+    # months of the table take part in the anti-join; the month filter also
+    # lets Parquet skip row groups by their min/max statistics.
+    months = arrivals.select(*MONTH).distinct().collect()
+    if not months:
+        return False
+    existing = table.read().where(
+        F.col("pickup_year").isin(sorted({m.pickup_year for m in months}))
+        & F.col("pickup_year_month").isin(sorted({m.pickup_year_month for m in months}))
+    )
+    fresh = new_rows(existing, arrivals).checkpoint(eager=True)
     if fresh.isEmpty():
         return False
     table.add_batch(fresh)
