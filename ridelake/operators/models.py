@@ -26,7 +26,8 @@ def coordinate(text: Column) -> Column:
     return F.when(F.trim(text).rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), F.trim(text).try_cast("double"))
 
 
-def _valid_point(lon: Column, lat: Column) -> Column:
+def valid_point(lon: Column, lat: Column) -> Column:
+    """A real position: longitude within 180, latitude within 90 degrees, and not (0, 0)."""
     return lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0) & ~((lon == 0) & (lat == 0))
 
 
@@ -43,7 +44,7 @@ def pickup_points(clean: DataFrame) -> DataFrame:
     pts = clean.select(
         coordinate(F.col("pickup_longitude")).alias("lon"), coordinate(F.col("pickup_latitude")).alias("lat")
     )
-    return pts.where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & _valid_point(F.col("lon"), F.col("lat")))
+    return pts.where(F.col("lon").isNotNull() & F.col("lat").isNotNull() & valid_point(F.col("lon"), F.col("lat")))
 
 
 def pickup_hotspots(clean: DataFrame, k: int = 8, max_iter: int = 20, seed: int = 7) -> DataFrame:
@@ -107,8 +108,8 @@ def fare_features(clean: DataFrame) -> DataFrame:
         & F.col("month").between(1, 12)
         & F.col("weekday").isNotNull()
         & F.col("passengers").between(0, 20)
-        & _valid_point(F.col("plon"), F.col("plat"))
-        & _valid_point(F.col("dlon"), F.col("dlat"))
+        & valid_point(F.col("plon"), F.col("plat"))
+        & valid_point(F.col("dlon"), F.col("dlat"))
         & F.col("distance_km").isNotNull()
     )
     return rows.where(ok)
@@ -193,8 +194,8 @@ def fare_per_km(clean: DataFrame, keys=("pickup_year", "pickup_year_month")) ->
         *keys,
         fare_value(F.col("fare_amount")).alias("fare"),
         haversine_km(plon, plat, dlon, dlat).alias("km"),
-        _valid_point(plon, plat).alias("p_ok"),
-        _valid_point(dlon, dlat).alias("d_ok"),
+        valid_point(plon, plat).alias("p_ok"),
+        valid_point(dlon, dlat).alias("d_ok"),
     ).where(F.col("fare").isNotNull() & F.col("p_ok") & F.col("d_ok") & (F.col("km") > 0))
     total = F.sum("fare").cast("double")
     return rides.groupBy(*keys).agg(

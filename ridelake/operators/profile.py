@@ -40,3 +40,33 @@ def column_profile(table: DataFrame) -> DataFrame:
         F.col("min_length").cast("int").alias("min_length"),
         F.col("max_length").cast("int").alias("max_length"),
     )
+
+
+def suspicious_rides_per_month(clean: DataFrame) -> DataFrame:
+    """Per pickup month, clean rides that pass the suite but look wrong.
+
+    ``odd_passenger_count``: the count text is not one of 1 to 6.
+    ``invalid_points``: a pickup or drop-off coordinate is not a plain number,
+    is out of range, or the point is (0, 0). ``same_point``: the drop-off texts
+    equal the pickup texts. ``suspicious`` counts rides with any of these, and
+    ``suspicious_share`` is its share of the month. One aggregation with
+    map-side partial counts.
+    """
+    from ridelake.operators.models import coordinate, valid_point
+
+    plon, plat = coordinate(F.col("pickup_longitude")), coordinate(F.col("pickup_latitude"))
+    dlon, dlat = coordinate(F.col("dropoff_longitude")), coordinate(F.col("dropoff_latitude"))
+    odd_count = ~F.col("passenger_count").isin("1", "2", "3", "4", "5", "6")
+    bad_points = ~F.coalesce(valid_point(plon, plat) & valid_point(dlon, dlat), F.lit(False))
+    same = (F.col("pickup_longitude") == F.col("dropoff_longitude")) & (
+        F.col("pickup_latitude") == F.col("dropoff_latitude")
+    )
+    flags = clean.select("pickup_year", "pickup_year_month", odd_count.alias("c"), bad_points.alias("p"), same.alias("s"))
+    agg = flags.groupBy("pickup_year", "pickup_year_month").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if("c").alias("odd_passenger_count"),
+        F.count_if("p").alias("invalid_points"),
+        F.count_if("s").alias("same_point"),
+        F.count_if(F.col("c") | F.col("p") | F.col("s")).alias("suspicious"),
+    )
+    return agg.withColumn("suspicious_share", F.col("suspicious") / F.col("rides"))

@@ -24,11 +24,12 @@ from tests.oracle import assert_same_rows, duck
         (P.expect_column_set, P.EXPECT_COLUMN_SET_SQL),
         (P.validate_ride_table, P.VALIDATE_RIDE_TABLE_SQL),
         (P.validate_landing_rows, P.VALIDATE_LANDING_ROWS_SQL),
+        (P.suspicious_rides_per_month, P.SUSPICIOUS_RIDES_PER_MONTH_SQL),
         (P.conflicting_keys, P.CONFLICTING_KEYS_SQL),
         (P.expect_unique, P.EXPECT_UNIQUE_SQL),
         (A.ride_column_profile, A.RIDE_COLUMN_PROFILE_SQL),
     ],
-    ids=["expect_not_null", "expect_column_set", "validate_ride_table", "validate_landing_rows", "conflicting_keys", "expect_unique", "ride_column_profile"],
+    ids=["expect_not_null", "expect_column_set", "validate_ride_table", "validate_landing_rows", "suspicious_rides_per_month", "conflicting_keys", "expect_unique", "ride_column_profile"],
 )
 @pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.001"])
 def test_matches_sql(spark, data_root, folder, job, sql):
