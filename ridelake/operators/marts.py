@@ -219,3 +219,30 @@ def location_hour_profile(clean: DataFrame) -> DataFrame:
         "total_ride",
         (F.col("total_ride") / F.col("_location_rides")).alias("share"),
     )
+
+
+def route_fare_drift(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median fare per route and month, next to the route's median of the month before.
+
+    Medians come from bounded-memory quantile summaries, so a route holding a
+    large share of the rides needs no more memory than any other. The month
+    before is found with a left self-join on the route and the previous month
+    text; ``median_change`` is NULL when the route had no fares that month.
+    """
+    fare = fare_value(F.col("fare_amount")).cast("double")
+    medians = clean.groupBy(*MONTH, *ROUTE).agg(
+        F.percentile_approx(fare, 0.5, accuracy).alias("median_fare"), F.count(fare).alias("fares")
+    )
+    cur = medians.withColumn("_prev", _previous_month(F.col("pickup_year_month")))
+    prev = medians.select(
+        F.col("pickup_year_month").alias("_prev"), *ROUTE, F.col("median_fare").alias("prev_median_fare")
+    )
+    joined = cur.join(prev, on=["_prev", *ROUTE], how="left")
+    return joined.select(
+        *MONTH,
+        *ROUTE,
+        "fares",
+        "median_fare",
+        "prev_median_fare",
+        (F.col("median_fare") - F.col("prev_median_fare")).alias("median_change"),
+    )

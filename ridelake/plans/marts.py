@@ -124,6 +124,11 @@ def pickup_location_hour_profile(spark: SparkSession, tables_dir: str) -> DataFr
     return M.location_hour_profile(clean_landing(spark, tables_dir))
 
 
+def route_fare_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-over-month change of each route's approximate median fare, to flag pricing moves."""
+    return M.route_fare_drift(clean_landing(spark, tables_dir))
+
+
 def ride_fare_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of rides and fares over the whole clean table, to reconcile the marts."""
     return M.ride_fare_totals(clean_landing(spark, tables_dir))

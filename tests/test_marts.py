@@ -54,3 +54,29 @@ def test_rollups_equal_direct_marts(spark, sf01):
         direct = M.mart_for(clean, name)
         rolled = M.rollup(cube, M.GRAINS[name]).select(*direct.columns)
         assert direct.exceptAll(rolled).count() == 0 and rolled.exceptAll(direct).count() == 0
+
+
+def test_route_fare_drift_medians_within_rank_tolerance(spark, sf01):
+    import math
+
+    from tests.oracle import duck
+
+    got = P.route_fare_drift(spark, sf01).collect()
+    fares = duck(sf01, f"SELECT pickup_year_month, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, CAST({P.FARE_SQL} AS DOUBLE) AS fare FROM ({P.CLEAN_ROWS_SQL})")
+    groups = {k: sorted(v for v in g["fare"] if not math.isnan(v)) for k, g in fares.groupby(["pickup_year_month", "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude"])}
+    medians = {}
+    for r in got:
+        key = (r.pickup_year_month, r.pickup_longitude, r.pickup_latitude, r.dropoff_longitude, r.dropoff_latitude)
+        values = groups[key]
+        assert r.fares == len(values)
+        if not values:
+            assert r.median_fare is None
+            continue
+        target = math.ceil(0.5 * len(values))
+        positions = [i + 1 for i, x in enumerate(values) if x == r.median_fare]
+        assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * len(values))
+        medians[key] = r.median_fare
+    for r in got:
+        if r.prev_median_fare is not None:
+            assert r.median_change == r.median_fare - r.prev_median_fare
+    assert len(got) == len(groups)
