@@ -62,3 +62,18 @@ def test_marts_aggregate_partially_before_the_shuffle(spark, sf001):
 def test_not_null_checks_share_one_scan(spark, sf001):
     plan = _physical(quality.expect_not_null(spark, sf001))
     assert plan.count("FileScan parquet") == 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        marts.taxi_ride_local_per_hour,
+        marts.route_ranking_overall,
+        marts.top_routes_per_month,
+        quality.validate_ride_table,
+        messages.quarantine_rejected_rides,
+        messages.redelivered_messages,
+    ],
+)
+def test_aggregations_stay_hash_based(spark, sf001, job):
+    assert "SortAggregate" not in _physical(job(spark, sf001))
