@@ -77,3 +77,33 @@ def test_not_null_checks_share_one_scan(spark, sf001):
 )
 def test_aggregations_stay_hash_based(spark, sf001, job):
     assert "SortAggregate" not in _physical(job(spark, sf001))
+
+
+def test_spread_only_touches_small_inputs(spark):
+    from ridelake.operators.columns import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    small = spark.range(10).coalesce(1)
+    large = spark.range(1000).repartition(slots * 2)
+    assert spread(small).rdd.getNumPartitions() == slots
+    assert spread(large).rdd.getNumPartitions() == slots * 2
+
+
+def test_number_rows_over_many_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from ridelake.operators.ordering import number_rows
+
+    # Made-up rows with many ties in the first sort key.
+    df = spark.range(5000).select((F.col("id") % 7).alias("a"), F.col("id").alias("b")).repartition(13)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        rows = number_rows(df, [F.col("a").desc(), F.col("b").asc()]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    got = sorted((r.position, r.a, r.b) for r in rows)
+    want = sorted(((x % 7), x) for x in range(5000))
+    want = sorted(want, key=lambda t: (-t[0], t[1]))
+    assert [(a, b) for _, a, b in got] == want
+    assert [p for p, _, _ in got] == list(range(1, 5001))
