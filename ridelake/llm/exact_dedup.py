@@ -26,8 +26,8 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False, broadcast_rows:
     Rows are grouped by length first. Rows whose length is shared are grouped
     by a hash of their first characters. Only texts in a group that is still
     shared are hashed in full, while the table is read again; the others are
-    known to be single and have a null digest, unless ``digest_all`` asks for
-    every digest. Above ``broadcast_rows`` shared groups, which is where a
+    known to be single. Their digest is null, unless ``digest_all`` asks for it
+    as an output. Above ``broadcast_rows`` shared groups, which is where a
     lookup would no longer fit in memory, all texts are hashed in full.
 
     Null and empty texts are equal to each other. Rows that repeat both the
@@ -44,36 +44,34 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False, broadcast_rows:
         F.length("text").alias("length"),
         F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("prefix"),
     )
-    full = F.sha2("text", 256)
-    if digest_all:
-        hashed = rows.select("doc_id", full.alias("digest"))
+    brief = stored(rows.select("length", "prefix"), "text-outlines")
+    lengths = stored(brief.groupBy("length").count().where("count > 1").select("length"), "shared-lengths")
+    shared = stored(
+        brief.join(lengths, "length", "left_semi")
+        .groupBy("length", "prefix")
+        .count()
+        .where("count > 1")
+        .select("length", "prefix", F.lit(True).alias("shared")),
+        "shared-prefixes",
+    )
+    if shared.count() <= broadcast_rows:
+        rows = rows.join(F.broadcast(shared), ["length", "prefix"], "left")
     else:
-        brief = stored(rows.select("length", "prefix"), "text-outlines")
-        lengths = stored(brief.groupBy("length").count().where("count > 1").select("length"), "shared-lengths")
-        shared = stored(
-            brief.join(lengths, "length", "left_semi")
-            .groupBy("length", "prefix")
-            .count()
-            .where("count > 1")
-            .select("length", "prefix", F.lit(True).alias("shared")),
-            "shared-prefixes",
-        )
-        if shared.count() <= broadcast_rows:
-            rows = rows.join(F.broadcast(shared), ["length", "prefix"], "left")
-            hashed = rows.select("doc_id", F.when(F.col("shared"), full).alias("digest"))
-        else:
-            hashed = rows.select("doc_id", full.alias("digest"))
+        rows = rows.withColumn("shared", F.lit(True))
+    full = F.sha2("text", 256)
+    digest = full if digest_all else F.when(F.col("shared"), full)
+    hashed = rows.select("doc_id", F.coalesce("shared", F.lit(False)).alias("shared"), digest.alias("digest"))
     hashed = stored(hashed, "digests")
     groups = stored(
-        hashed.where(F.col("digest").isNotNull())
+        hashed.where("shared")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
         .withColumnRenamed("digest", "shared_digest"),
         "equal-texts",
     )
-    # Rows without a digest are joined on their own id, so that they don't meet in one task.
-    key = F.coalesce("digest", F.xxhash64("doc_id").cast("string"))
+    # Single rows are joined on a hash of their id, so that those without a digest don't meet in one task.
+    key = F.when(F.col("shared"), F.col("digest")).otherwise(F.xxhash64("doc_id").cast("string"))
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return hashed.join(groups, key == F.col("shared_digest"), "left").select(
         "doc_id",

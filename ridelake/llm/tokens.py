@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import re
-from itertools import islice
 
 import numpy as np
 import tiktoken
@@ -12,12 +11,13 @@ from tokenizers import Tokenizer
 
 #: How byte-level BPE vocabularies cut a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPACE = "\t-\r \x85\xa0  -     　"
-#: Different words whose ids are kept in a task's memory, and characters cut into words at once.
-CACHED_WORDS, SLICE_CHARS = 400_000, 1_000_000
+#: White space as that pattern knows it.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Longer texts are encoded in slices of about this many characters.
+SLICE_CHARS = 1_000_000
 
 
-def _printable_bytes() -> dict[str, int]:
+def _byte_letters() -> dict[str, int]:
     """The letters that stand for bytes in such vocabularies: printable ones for themselves, others from U+0100 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = (byte for byte in range(256) if byte not in plain)
@@ -25,10 +25,8 @@ def _printable_bytes() -> dict[str, int]:
 
 
 class Encoder:
-    """Encodes texts like ``Tokenizer.encode(text, add_special_tokens=False)``.
+    """Encodes texts like ``Tokenizer.encode(text, add_special_tokens=False)``, in a fraction of its time.
 
-    Ids never depend on what lies across the start of a run of white space, so
-    a text is cut there and each different word is encoded once and kept.
     ``definition`` is the JSON text of a byte-level BPE tokenizer whose ids
     follow its merges; any other kind is refused.
     """
@@ -36,24 +34,22 @@ class Encoder:
     def __init__(self, definition: str) -> None:
         model = json.loads(definition)["model"]
         special = {token.content: i for i, token in Tokenizer.from_str(definition).get_added_tokens_decoder().items()}
-        letters = _printable_bytes()
-        ranks = {bytes(letters[c] for c in token): i for token, i in model["vocab"].items() if token not in special}
-        merged = [ranks[bytes(letters[c] for c in "".join(m if isinstance(m, list) else m.split(" ")))] for m in model["merges"]]
+        letters = _byte_letters()
+        ranks = {bytes(map(letters.get, token)): i for token, i in model["vocab"].items() if token not in special}
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
+        merged = [ranks[bytes(map(letters.get, "".join(pair)))] for pair in pairs]
         if merged != sorted(merged):
             raise ValueError("the ids of this tokenizer don't follow its merges")
-        self._encode = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special).encode
-        self.dtype = np.dtype("<u2" if max([*ranks.values(), *special.values()]) < 1 << 16 else "<u4")
-        self._cut = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-        self._known: dict[str, bytes] = {}
+        self._bpe = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._cut = re.compile(f"(?<=[^{SPACE}])(?=[{SPACE}])")
+        self.dtype = np.dtype("<u2" if self._bpe.max_token_value < 1 << 16 else "<u4")
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text."""
-        words = (m.group() for m in self._cut.finditer(text)) if len(text) > SLICE_CHARS else iter(self._cut.findall(text))
-        found = []
-        while some := list(islice(words, SLICE_CHARS)):
-            if len(self._known) > CACHED_WORDS:
-                self._known.clear()
-            for word in set(some).difference(self._known):
-                self._known[word] = np.array(self._encode(word, allowed_special="all"), self.dtype).tobytes()
-            found.append(b"".join(map(self._known.__getitem__, some)))
-        return np.frombuffer(b"".join(found), self.dtype)
+        """The ids of a text. They never depend on what lies across the start of white space, where it may be cut."""
+        found, at = [], 0
+        while at < len(text):
+            cut = self._cut.search(text, at + SLICE_CHARS) if len(text) - at > SLICE_CHARS else None
+            end = cut.start() if cut else len(text)
+            found.append(self._bpe.encode_to_numpy(text[at:end], allowed_special="all").astype(self.dtype))
+            at = end
+        return np.concatenate(found) if found else np.zeros(0, self.dtype)
