@@ -48,7 +48,7 @@ def calendar_keys(pickup_datetime: Column) -> dict[str, Column]:
 FARE_TYPE = T.DecimalType(30, 6)
 
 # A plain decimal number: optional sign, digits with an optional point, no exponent.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 
 
 def fare_value(fare_amount: Column) -> Column:
@@ -67,7 +67,7 @@ def utc_instant(text: Column) -> Column:
     The zone is parsed from the text itself, so the result does not depend on
     the session time zone. Impossible dates and times give NULL.
     """
-    exact = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$")
+    exact = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC\z")
     return F.when(exact, F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss z")))
 
 

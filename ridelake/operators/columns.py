@@ -16,19 +16,3 @@ def materialized(df: DataFrame, name: str, expr) -> DataFrame:
     keep = [F.col(c) for c in df.columns]
     return df.select(*keep, F.inline(F.array(F.struct(expr.alias(name)))))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a small batch input over every task slot before expensive per-row work.
-
-    An input read as fewer partitions than the session has task slots (a
-    single small file, say) is repartitioned to one partition per slot, so
-    costly per-row parsing does not run on one core. Inputs that already have
-    at least that many partitions, which every large input does, and streams
-    are returned unchanged, so this adds no shuffle at scale.
-    """
-    if df.isStreaming:
-        return df
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

@@ -17,6 +17,7 @@ from pyspark.storagelevel import StorageLevel
 
 from ridelake.functions.rides import fare_value
 from ridelake.schema import ROUTE
+from ridelake.workspace import stored
 
 EARTH_RADIUS_KM = 6371.0088
 
@@ -154,7 +155,8 @@ def fare_anomaly_scores(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
     Group statistics (mean, standard deviation, count) come from one
     aggregation with map-side partial sums, so a route holding a large share
     of the rides costs one partial row per partition. They are joined back on
-    (route, hour); adaptive execution splits the join's skewed keys. The score
+    (route, hour). They are stored first, so that adaptive execution can split
+    a route that holds a large share of the rides. The score
     is the z-score of the fare; groups of one ride or without spread get none.
     """
     rides = clean.select(*ROUTE, "pickup_hour", "key", "fare_amount", fare_value(F.col("fare_amount")).cast("double").alias("fare"))
@@ -165,7 +167,7 @@ def fare_anomaly_scores(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
         F.avg("fare").alias("group_mean_fare"),
         F.stddev_samp("fare").alias("group_stddev_fare"),
     )
-    scored = rides.join(stats, on=groups)
+    scored = rides.join(stored(stats, "fare-groups"), on=groups)
     z = F.when(F.col("group_stddev_fare") > 0, (F.col("fare") - F.col("group_mean_fare")) / F.col("group_stddev_fare"))
     return scored.select(
         "key",

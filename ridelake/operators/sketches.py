@@ -4,19 +4,15 @@
   memory per group, merged map-side.
 * Fare quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``),
   which return values that occur in the data.
-* Frequent routes use mergeable Misra-Gries summaries: every partition keeps
-  at most ``counters`` routes while it streams its rows, and the summaries are
-  added up by an ordinary Spark aggregation.
+* Frequent routes use Spark's frequent-items sketch (``approx_top_k``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ridelake.functions.rides import fare_value
 from ridelake.schema import MONTH, ROUTE
@@ -44,61 +40,21 @@ def approx_fare_quantiles(clean: DataFrame, probabilities: Sequence[float] = (0.
     return agg.select(*MONTH, *[F.get(F.col("_q"), i).alias(n) for i, n in enumerate(names)])
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [T.StructField(c, T.StringType(), True) for c in ROUTE]
-    + [T.StructField("_count", T.LongType(), False), T.StructField("_marker", T.BooleanType(), False)]
-)
-
-
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary over Arrow batches of routes.
-
-    Each batch is counted exactly with pandas and merged into the running
-    summary; whenever more than ``counters`` routes are held, the
-    ``counters + 1``-th largest count is subtracted from all of them and
-    non-positive ones are dropped. Every estimate is a lower bound that is
-    short by at most ``rows / (counters + 1)``. A marker row carries the
-    partition's row count.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            rows += len(pdf)
-            batch = pdf.groupby(list(ROUTE), dropna=False, sort=False).size()
-            summary = batch if summary.empty else summary.add(batch, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if summary.empty:
-            out = pd.DataFrame({**{c: pd.Series(dtype="object") for c in ROUTE}, "_count": pd.Series(dtype="int64")})
-        else:
-            out = summary.rename("_count").reset_index()
-        out["_marker"] = False
-        marker = pd.DataFrame({**{c: [None] for c in ROUTE}, "_count": [rows], "_marker": [True]})
-        yield pd.concat([out[[*ROUTE, "_count", "_marker"]], marker], ignore_index=True).astype(
-            {"_count": "int64", "_marker": "bool"}
-        )
-
-    return summarize
-
-
-def frequent_routes(clean: DataFrame, support: float = 0.01, counters: int = 2000) -> DataFrame:
+def frequent_routes(clean: DataFrame, support: float = 0.01, counters: int = 10_000) -> DataFrame:
     """Routes carrying at least ``support`` of all clean rows, with estimated counts.
 
-    One pass over the rows: with ``counters`` slots per partition the count of
-    every route is underestimated by at most ``N / (counters + 1)`` in total,
-    N the clean row count. Reporting routes whose estimate reaches
-    ``support - 1 / (counters + 1)`` of N (never lower than ``0.9 * support``)
-    finds every route at ``support`` and none below ``0.9 * support``.
+    One pass over the rows with Spark's frequent-items sketch, which tracks
+    ``counters`` routes. An estimate is off by at most ``3.5 / counters`` of the
+    rows, so every route at ``support`` is found, and none below ``support``
+    less twice that.
     """
-    summaries = clean.select(*ROUTE).mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("_marker", *ROUTE).agg(F.sum("_count").alias("approx_rides"))
-    threshold = max(support - 1.0 / (counters + 1), 0.9 * support)
-    total_rows = merged.where("_marker").agg(F.sum("approx_rides")).scalar()
-    return merged.where(~F.col("_marker") & (F.col("approx_rides") >= total_rows * F.lit(threshold))).select(
-        *ROUTE, F.col("approx_rides").cast("long").alias("approx_rides")
+    slack = 3.5 / counters
+    most = min(counters, int(1 / max(support - 2 * slack, 1 / counters)) + 1)
+    found = clean.select(F.to_json(F.array(*ROUTE)).alias("route")).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(route, {most}, {counters})").alias("top")
+    )
+    routes = found.select("rows", F.inline("top")).where(F.col("count") >= F.col("rows") * F.lit(support - slack))
+    parts = F.from_json("item", "array<string>")
+    return routes.select(
+        *[F.get(parts, i).alias(name) for i, name in enumerate(ROUTE)], F.col("count").alias("approx_rides")
     )

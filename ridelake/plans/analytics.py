@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import models, sketches
 from ridelake.operators.profile import column_profile
+from ridelake.operators.rides import drop_incomplete
 from ridelake.plans.marts import CLEAN_ROWS_SQL, FARE_SQL, clean_landing
 from ridelake.schema import RIDE_COLUMNS, ROUTE
 from ridelake.workspace import read_table
@@ -17,14 +18,19 @@ def ride_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_profile(read_table(spark, tables_dir, "ride_landing").select(*RIDE_COLUMNS))
 
 
+def _complete_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed rides without NULLs. Repeats stay: they don't change a distinct count."""
+    return drop_incomplete(read_table(spark, tables_dir, "ride_landing").select(*RIDE_COLUMNS))
+
+
 def approx_distinct_routes_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct routes per pickup month (HyperLogLog++)."""
-    return sketches.approx_distinct_per_month(clean_landing(spark, tables_dir), list(ROUTE), "approx_routes")
+    return sketches.approx_distinct_per_month(_complete_rides(spark, tables_dir), list(ROUTE), "approx_routes")
 
 
 def approx_distinct_keys_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct ride keys per pickup month (HyperLogLog++)."""
-    return sketches.approx_distinct_per_month(clean_landing(spark, tables_dir), ["key"], "approx_keys")
+    return sketches.approx_distinct_per_month(_complete_rides(spark, tables_dir), ["key"], "approx_keys")
 
 
 def approx_fare_quantiles_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:

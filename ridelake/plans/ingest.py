@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from ridelake.schema import DEFAULT_TOPIC, RIDE_COLUMNS, RIDE_SCHEMA, RIDE_TABLE
 from ridelake.sources.tables import save_table, scan_table
 from ridelake.sources.topics import TopicSource
 from ridelake.streaming.ingest import drain, land, parse_records, read_landed, snapshot
-from ridelake.workspace import job_folder, local_path, read_table, table_path
+from ridelake.workspace import job_folder, read_table, table_path
 
 LANDED_SCHEMA = "partition int, offset bigint, " + ", ".join(f"{c} string" for c in RIDE_COLUMNS)
 
@@ -20,14 +19,12 @@ LANDED_SCHEMA = "partition int, offset bigint, " + ", ".join(f"{c} string" for c
 def ride_messages_source(tables_dir: str, **options: str) -> TopicSource:
     """The ``ride_messages`` table of a folder of tables, read as an offline topic.
 
-    A table stored as one file is picked out of the folder by name; a table
-    stored as a folder of part files is read as that folder.
+    The path is given as a pattern with one alternative. Spark then resolves it
+    on whatever storage holds it, and takes a single file as well as a folder
+    of part files.
     """
-    path = table_path(tables_dir, "ride_messages")
-    local = local_path(path)
-    if local is not None and os.path.isdir(local):
-        return TopicSource.parquet_folder(path, **options)
-    return TopicSource.parquet_folder(tables_dir, file_glob="ride_messages.parquet", **options)
+    folder, _, name = table_path(tables_dir, "ride_messages").rpartition("/")
+    return TopicSource.parquet_folder(f"{folder}/{{{name}}}", **options)
 
 
 def clean_topic_rows(records: DataFrame) -> DataFrame:

@@ -17,9 +17,8 @@ from ridelake.schema import DEFAULT_TOPIC, MEMORY_TABLE, MONTH, RIDE_COLUMNS, RI
 from ridelake.sources.tables import read_dataset
 from ridelake.sources.topics import SOURCE_COLUMNS, TopicSource
 from ridelake.streaming import stateful
-from ridelake.streaming.checkpoints import resolve
 from ridelake.streaming.feed import LATE_BATCH_SCHEMA, watch_late_records
-from ridelake.streaming.ingest import drain, land, memory_table, parse_records, read_landed, snapshot
+from ridelake.streaming.ingest import POSITION, drain, land, memory_table, parse_records, read_landed, snapshot
 from ridelake.streaming.quality import validate_batches
 from ridelake.workspace import job_folder, read_table
 
@@ -39,7 +38,7 @@ def stream_source(spark: SparkSession, tables_dir: str, topics: str = DEFAULT_TO
         records.select(*cols)
         .writeStream.format("parquet")
         .option("path", f"{work}/records")
-        .option("checkpointLocation", resolve(f"{work}/checkpoint"))
+        .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
@@ -86,10 +85,14 @@ def stream_rides_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_windows_watermark(spark: SparkSession, tables_dir: str, lateness: str = "6 hours") -> DataFrame:
-    """Rides per one-hour pickup window, each window emitted once the watermark passes it."""
+    """Rides per one-hour pickup window, each window emitted once the watermark passes it.
+
+    Rides picked up after their record arrived are set aside in a dataset of their own.
+    """
     work = job_folder(spark, "stream_hourly")
-    windows = stateful.hourly_windows(parse_records(ride_messages_source(tables_dir).stream(spark)), lateness)
-    drain(land(windows, f"{work}/windows", f"{work}/checkpoint"))
+    parsed = parse_records(ride_messages_source(tables_dir).stream(spark), (*POSITION, "timestamp"))
+    drain(land(stateful.hourly_windows(parsed, lateness), f"{work}/windows", f"{work}/checkpoint"))
+    drain(land(stateful.pickups_after_arrival(parsed), f"{work}/wrong-times", f"{work}/checkpoint-wrong-times"))
     schema = "window_start timestamp, window_end timestamp, rides bigint, total_fare_amount double, average_fare_amount double"
     return spark.read.schema(schema).parquet(f"{work}/windows")
 

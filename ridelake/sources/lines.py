@@ -10,7 +10,8 @@ while that table is small.
 
 Lines are split at ``\\n`` only, so a carriage return before the newline stays
 in the line. A file that ends with ``\\n`` has one more, empty, last line,
-matching files written as lines joined by newlines.
+matching files written as lines joined by newlines. Spark skips files without
+a single byte, so such a file gives no line.
 """
 
 from __future__ import annotations
@@ -24,6 +25,11 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
+def _file_path():
+    """The path of the file read, as it is spelled in storage. Only ``%XX`` is an escape there, ``+`` is not."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def raw_lines(spark: SparkSession, folder: str, file_glob: str | None = None) -> DataFrame:
     """Every ``\\n``-separated line under ``folder`` with its file and block metadata."""
     reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
@@ -35,7 +41,7 @@ def raw_lines(spark: SparkSession, folder: str, file_glob: str | None = None) ->
 def with_block_columns(text: DataFrame) -> DataFrame:
     """Attach file path, file size, block start and scan row id to text rows."""
     return text.select(
-        F.url_decode(F.col("_metadata.file_path")).alias("file_path"),
+        _file_path().alias("file_path"),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),

@@ -70,6 +70,9 @@ class TopicSource:
 
     def stream(self, spark: SparkSession, topics: str | Iterable[str] | None = None) -> DataFrame:
         """Records of ``topics`` as a streaming DataFrame, from the earliest record."""
+        if self.folder is not None:
+            # A stream over a missing folder would wait in silence; a batch read of it fails.
+            spark.read.schema(MESSAGE_SCHEMA).parquet(self.folder)
         return self._load(spark.readStream, topic_list(topics), streaming=True)
 
     def batch(self, spark: SparkSession, topics: str | Iterable[str] | None = None) -> DataFrame:

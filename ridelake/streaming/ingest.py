@@ -8,24 +8,25 @@ record land exactly once, across stops and restarts.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.messages import with_line
 from ridelake.operators.rides import clean_rides, ride_rows
 from ridelake.schema import MEMORY_TABLE, RIDE_COLUMNS
-from ridelake.streaming.checkpoints import resolve
 
 POSITION = ("partition", "offset")
 
 
-def parse_records(records: DataFrame) -> DataFrame:
-    """``partition``, ``offset`` and the 13 ride columns of every record; nothing dropped.
+def parse_records(records: DataFrame, keep: Sequence[str] = POSITION) -> DataFrame:
+    """The ``keep`` columns and the 13 ride columns of every record; nothing dropped.
 
     A payload that does not decode gives NULL in all 13 columns.
     """
-    decoded = with_line(records.select(*POSITION, "value")).select(*POSITION, "line")
-    return ride_rows(decoded, keep=POSITION)
+    decoded = with_line(records.select(*keep, "value")).select(*keep, "line")
+    return ride_rows(decoded, keep=keep)
 
 
 def land(parsed: DataFrame, path: str, checkpoint: str, available_now: bool = True, name: str | None = None) -> StreamingQuery:
@@ -37,7 +38,7 @@ def land(parsed: DataFrame, path: str, checkpoint: str, available_now: bool = Tr
     writer = (
         parsed.writeStream.format("parquet")
         .option("path", path)
-        .option("checkpointLocation", resolve(checkpoint))
+        .option("checkpointLocation", checkpoint)
         .outputMode("append")
     )
     if name:

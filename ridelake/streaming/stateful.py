@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelake.streaming.checkpoints import resolve
 
 from ridelake.functions.rides import fare_value, utc_instant
 from ridelake.operators.rides import drop_incomplete
@@ -62,23 +61,34 @@ def write_month_totals(totals: DataFrame, path: str, checkpoint: str) -> Streami
     return (
         totals.writeStream.outputMode("update")
         .foreachBatch(upsert)
-        .option("checkpointLocation", resolve(checkpoint))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
+def _timed(parsed: DataFrame) -> DataFrame:
+    rows = drop_incomplete(parsed.select("timestamp", *RIDE_COLUMNS))
+    return rows.withColumn("pickup_ts", utc_instant(F.col("pickup_datetime"))).where(F.col("pickup_ts").isNotNull())
+
+
+def pickups_after_arrival(parsed: DataFrame) -> DataFrame:
+    """Complete rides whose record arrived before they were picked up: their pickup time is wrong."""
+    return _timed(parsed).where(F.col("pickup_ts") > F.col("timestamp")).select("timestamp", *RIDE_COLUMNS)
+
+
 def hourly_windows(parsed: DataFrame, lateness: str = "6 hours") -> DataFrame:
     """Rides per one-hour event-time window of the pickup instant.
 
     Event time is the pickup time text read as a UTC instant; rows without one
-    cannot be placed and are left out. Redelivered copies within the lateness
+    cannot be placed and are left out. So are those of
+    :func:`pickups_after_arrival`: one of them would move the watermark past
+    every ride still to come. ``parsed`` needs the records' ``timestamp``. Redelivered copies within the lateness
     allowance are dropped, and a window is emitted once the watermark (latest
     pickup seen minus ``lateness``) passes its end; later rows for it are
     dropped by design.
     """
-    rows = drop_incomplete(parsed.select(*RIDE_COLUMNS))
-    timed = rows.withColumn("pickup_ts", utc_instant(F.col("pickup_datetime"))).where(F.col("pickup_ts").isNotNull())
+    timed = _timed(parsed).where(F.col("pickup_ts") <= F.col("timestamp"))
     watermarked = timed.withWatermark("pickup_ts", lateness).dropDuplicatesWithinWatermark(list(RIDE_COLUMNS))
     fare = fare_value(F.col("fare_amount"))
     return (

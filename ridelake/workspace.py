@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,3 +54,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str):
     """Read the Parquet table ``name`` from a folder of tables."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet to the session's shared folder and read back.
+
+    This cuts the lineage in a way that survives lost executors, fixes results
+    that a repeated task might compute differently, and tells Spark the table's
+    real size before it plans the next join.
+    """
+    path = job_folder(df.sparkSession, label)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -79,16 +79,6 @@ def test_aggregations_stay_hash_based(spark, sf001, job):
     assert "SortAggregate" not in _physical(job(spark, sf001))
 
 
-def test_spread_only_touches_small_inputs(spark):
-    from ridelake.operators.columns import spread
-
-    slots = spark.sparkContext.defaultParallelism
-    small = spark.range(10).coalesce(1)
-    large = spark.range(1000).repartition(slots * 2)
-    assert spread(small).rdd.getNumPartitions() == slots
-    assert spread(large).rdd.getNumPartitions() == slots * 2
-
-
 def test_number_rows_over_many_partitions(spark):
     from pyspark.sql import functions as F
 

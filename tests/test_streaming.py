@@ -283,22 +283,6 @@ def test_stateful_streams_run_on_rocksdb_state(spark, sf001):
         spark.conf.set(key, previous)
 
 
-def test_restart_after_stop_during_first_offset_write(spark, sf001, scratch):
-    from ridelake.operators.messages import filter_topic
-    from ridelake.streaming.ingest import drain, land, parse_records
-
-    source = I.ride_messages_source(sf001)
-    out, ckpt = os.path.join(scratch, "landing"), os.path.join(scratch, "ckpt")
-    # The state a stop leaves when it interrupts the first offset entry.
-    os.makedirs(os.path.join(ckpt, "offsets"))
-    open(os.path.join(ckpt, "offsets", ".0.interrupted.tmp"), "w").close()
-    drain(land(parse_records(source.stream(spark)), out, ckpt))
-    drain(land(parse_records(source.stream(spark)), out, ckpt))
-    landed = spark.read.parquet(out)
-    expected = parse_records(filter_topic(spark.read.parquet(f"{sf001}/ride_messages.parquet")))
-    _same(landed.select(*expected.columns), expected)
-
-
 def test_gate_refuses_a_missing_suite(spark, sf001, scratch):
     import pytest
 
