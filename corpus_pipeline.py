@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import decontaminate, exact_dedup, language, packing, simhash
 from ridelake.llm.jobs import id_bucket, tokenizer_definition
-from ridelake.llm.tables import stored
-from ridelake.workspace import read_table
+from ridelake.workspace import read_table, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:

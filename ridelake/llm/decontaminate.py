@@ -23,7 +23,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.llm.tables import broadcast_blocks, stored, words_of
+from ridelake.llm.tables import broadcast_blocks, words_of
+from ridelake.workspace import stored
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 3

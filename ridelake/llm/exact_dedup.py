@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.tables import BROADCAST_ROWS, WHITESPACE, stored
+from ridelake.llm.tables import BROADCAST_ROWS, WHITESPACE
+from ridelake.workspace import stored
 
 PREFIX_CHARS = 128
 

@@ -1,11 +1,10 @@
-"""Helpers shared by the corpus operators: stored intermediate tables and bounded broadcasts."""
+"""Helpers shared by the corpus operators: bounded broadcasts and the words of a text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.workspace import job_folder
 
 #: Rows of a lookup table that may be broadcast. The tables so limited hold a few numbers a row.
 BROADCAST_ROWS = 1_000_000
@@ -16,18 +15,6 @@ NON_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once as Parquet to the session's shared folder and read back.
-
-    This cuts the lineage in a way that survives lost executors, fixes results
-    that a repeated task might compute differently, and tells Spark the table's
-    real size before it plans the next join.
-    """
-    path = job_folder(df.sparkSession, f"corpus-{label}")
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def broadcast_blocks(table: DataFrame, key: Column, limit: int = BROADCAST_ROWS) -> list[DataFrame]:
     """``table`` (stored) as one or more disjoint blocks of about ``limit`` rows, each marked for broadcast.
 
