@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from ridelake.llm import decontaminate, exact_dedup, language, packing, simhash
 from ridelake.llm.jobs import id_bucket, tokenizer_definition
+from ridelake.llm.tables import lookup
 from ridelake.workspace import read_table, stored
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the rows whose doc_id is in ``dropped``, a stored table of ids."""
-    return docs.join(dropped, "doc_id", "left_anti")
+    return docs.join(lookup(dropped), "doc_id", "left_anti")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.tables import lookup
 from ridelake.workspace import stored
 
 
@@ -71,7 +72,7 @@ def remove_cross_site_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> Data
         "removed-lines",
     )
     joined = docs.join(
-        removed, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left"
+        lookup(removed), F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left"
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("removed"))
     cleaned = F.array_join(F.transform(kept, lambda at: F.get(split, at)), "\n")

@@ -27,6 +27,14 @@ def broadcast_blocks(table: DataFrame, key: Column, limit: int = BROADCAST_ROWS)
     return [F.broadcast(table.where(F.pmod(F.xxhash64(key), F.lit(parts)) == i)) for i in range(parts)]
 
 
+def lookup(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+    """``table`` (stored) for a join with whole texts: broadcast up to ``limit`` rows, so that the texts stay in place.
+
+    A larger table is left to an ordinary shuffle join.
+    """
+    return F.broadcast(table) if table.limit(limit + 1).count() <= limit else table
+
+
 def words_of(text: Column) -> Column:
     """The words of a text: runs of digits, letters and non-ASCII characters, A-Z lower-cased."""
     text = F.coalesce(text, F.lit(""))
