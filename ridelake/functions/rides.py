@@ -44,7 +44,7 @@ def calendar_keys(pickup_datetime: Column) -> dict[str, Column]:
     }
 
 
-# Fares are read into this type: 24 integer digits and 6 decimals.
+# Fares are read exactly into this type: 24 integer digits and 6 decimals.
 FARE_TYPE = T.DecimalType(30, 6)
 
 # A plain decimal number: optional sign, digits with an optional point, no exponent.
@@ -55,12 +55,23 @@ def fare_value(fare_amount: Column) -> Column:
     """The fare as an exact decimal, NULL when the text is no plain number.
 
     Surrounding spaces are ignored; the value is rounded half away from zero
-    to 6 places. ``''``, ``abc``, ``$12.50`` and ``NaN`` are no fare.
+    to 6 places. ``''``, ``abc``, ``$12.50`` and ``NaN`` are no fare. Numbers
+    with more than 24 integer digits don't fit; :func:`vast_fare` reads those.
     """
     text = F.trim(fare_amount)
     return F.when(text.rlike(PLAIN_DECIMAL), text.try_cast(FARE_TYPE))
 
 
+def plain_number(text: Column) -> Column:
+    """A text as a double, NULL unless it is a plain decimal number; surrounding spaces are ignored."""
+    return F.when(F.trim(text).rlike(PLAIN_DECIMAL), F.trim(text).try_cast("double"))
+
+
+def vast_fare(fare_amount: Column) -> Column:
+    """A plain number too long for :func:`fare_value`, as a double; NULL for every other text."""
+    return F.when(fare_value(fare_amount).isNull(), plain_number(fare_amount))
+
+
 def utc_instant(text: Column) -> Column:
     """Timestamp of a ``YYYY-MM-DD HH:MM:SS UTC`` text, NULL for any other form.
 

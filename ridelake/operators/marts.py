@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.rides import fare_value
+from ridelake.functions.rides import fare_value, plain_number, vast_fare
 from ridelake.schema import HOUR, MONTH, PICKUP_LOCATION, ROUTE
+from ridelake.workspace import stored
 
 # Grain of each mart: the text keys it groups by.
 GRAINS: dict[str, tuple[str, ...]] = {
@@ -37,27 +38,39 @@ DATASETS: dict[str, str] = {
 }
 
 
+def fare_sums(fare_amount: str = "fare_amount") -> list[Column]:
+    """The sums that fare totals are made of: exact fares, fares too long for that, and the number of both."""
+    fare, vast = fare_value(F.col(fare_amount)), vast_fare(F.col(fare_amount))
+    return [
+        F.sum(fare).alias("_fare_sum"),
+        F.sum(vast).alias("_vast_sum"),
+        (F.count(fare) + F.count(vast)).alias("_fares"),
+    ]
+
+
+def fare_total(exact: Column, vast: Column) -> Column:
+    """The total as a double: the exact sum, unless there are fares that only a double can hold."""
+    return F.coalesce(F.coalesce(exact.cast("double"), F.lit(0.0)) + vast, exact.cast("double"))
+
+
 def fare_metrics(fare_amount: str = "fare_amount") -> list[Column]:
     """``total_ride``, ``average_fare_amount`` and ``total_fare_amount``.
 
     Rows with no fare still count as rides; the average divides the exact sum
     by the number of fares, and both are NULL when a group has no fare.
     """
-    fare = fare_value(F.col(fare_amount))
-    total = F.sum(fare)
+    exact, vast, fares = fare_sums(fare_amount)
+    total = fare_total(exact, vast)
     return [
         F.count(F.lit(1)).alias("total_ride"),
-        F.try_divide(total.cast("double"), F.count(fare)).alias("average_fare_amount"),
-        total.cast("double").alias("total_fare_amount"),
+        F.try_divide(total, fares).alias("average_fare_amount"),
+        total.alias("total_fare_amount"),
     ]
 
 
 def fare_cube(clean: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rides, exact fare sum and fare count per ``keys``: a base every coarser mart rolls up from."""
-    fare = fare_value(F.col("fare_amount"))
-    return clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rides"), F.sum(fare).alias("_fare_sum"), F.count(fare).alias("_fares")
-    )
+    return clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rides"), *fare_sums())
 
 
 def rollup(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -66,11 +79,11 @@ def rollup(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
     Sums of exact decimals and counts add up, so the result equals
     aggregating the clean rows directly, while reading the much smaller cube.
     """
-    total = F.sum("_fare_sum")
+    total = fare_total(F.sum("_fare_sum"), F.sum("_vast_sum"))
     return cube.groupBy(*keys).agg(
         F.sum("_rides").cast("long").alias("total_ride"),
-        F.try_divide(total.cast("double"), F.sum("_fares")).alias("average_fare_amount"),
-        total.cast("double").alias("total_fare_amount"),
+        F.try_divide(total, F.sum("_fares")).alias("average_fare_amount"),
+        total.alias("total_fare_amount"),
     )
 
 
@@ -171,8 +184,10 @@ def monthly_trend(month_mart: DataFrame) -> DataFrame:
     """Each month's rides and fares next to the calendar month before.
 
     The previous month is looked up with a left self-join on the month text,
-    so a gap in the months gives NULL rather than the nearest earlier row.
+    so a gap in the months gives NULL rather than the nearest earlier row. The
+    mart is stored first, as both sides of the join read it.
     """
+    month_mart = stored(month_mart, "month-mart")
     cur = month_mart.select(
         *MONTH, "total_ride", "total_fare_amount", _previous_month(F.col("pickup_year_month")).alias("_prev")
     )
@@ -195,7 +210,7 @@ def monthly_trend(month_mart: DataFrame) -> DataFrame:
 def passenger_count_mix(clean: DataFrame) -> DataFrame:
     """Rides per passenger-count text per month and each count's share of the month."""
     per_count = clean.groupBy(*MONTH, "passenger_count").agg(F.count(F.lit(1)).alias("total_ride"))
-    per_month = clean.groupBy(*MONTH).agg(F.count(F.lit(1)).alias("_month_rides"))
+    per_month = per_count.groupBy(*MONTH).agg(F.sum("total_ride").alias("_month_rides"))
     return per_count.join(per_month, on=list(MONTH)).select(
         *MONTH,
         "passenger_count",
@@ -207,12 +222,12 @@ def passenger_count_mix(clean: DataFrame) -> DataFrame:
 def location_hour_profile(clean: DataFrame) -> DataFrame:
     """Rides per pickup location and hour of day, with each hour's share of the location.
 
-    Both counts are aggregations with map-side partial counts; the per-location
-    totals are joined back on the location, so a location holding many rides
-    never lands in a single window partition.
+    The per-location totals are summed from the hourly counts and joined back
+    on the location, so a location holding many rides never lands in a single
+    window partition.
     """
     per_hour = clean.groupBy(*PICKUP_LOCATION, "pickup_hour").agg(F.count(F.lit(1)).alias("total_ride"))
-    per_location = clean.groupBy(*PICKUP_LOCATION).agg(F.count(F.lit(1)).alias("_location_rides"))
+    per_location = per_hour.groupBy(*PICKUP_LOCATION).agg(F.sum("total_ride").alias("_location_rides"))
     return per_hour.join(per_location, on=list(PICKUP_LOCATION)).select(
         *PICKUP_LOCATION,
         "pickup_hour",
@@ -227,12 +242,14 @@ def route_fare_drift(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     Medians come from bounded-memory quantile summaries, so a route holding a
     large share of the rides needs no more memory than any other. The month
     before is found with a left self-join on the route and the previous month
-    text; ``median_change`` is NULL when the route had no fares that month.
+    text; ``median_change`` is NULL when the route had no fares that month. The
+    medians are stored first, as both sides of the join read them.
     """
-    fare = fare_value(F.col("fare_amount")).cast("double")
+    fare = plain_number(F.col("fare_amount"))
     medians = clean.groupBy(*MONTH, *ROUTE).agg(
         F.percentile_approx(fare, 0.5, accuracy).alias("median_fare"), F.count(fare).alias("fares")
     )
+    medians = stored(medians, "route-medians")
     cur = medians.withColumn("_prev", _previous_month(F.col("pickup_year_month")))
     prev = medians.select(
         F.col("pickup_year_month").alias("_prev"), *ROUTE, F.col("median_fare").alias("prev_median_fare")

@@ -15,18 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from ridelake.functions.rides import fare_value
+from ridelake.functions.rides import fare_value, plain_number as coordinate
 from ridelake.schema import ROUTE
 from ridelake.workspace import stored
 
 EARTH_RADIUS_KM = 6371.0088
 
 
-def coordinate(text: Column) -> Column:
-    """A coordinate text as a double, NULL unless it is a plain decimal number."""
-    return F.when(F.trim(text).rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), F.trim(text).try_cast("double"))
-
-
 def valid_point(lon: Column, lat: Column) -> Column:
     """A real position: longitude within 180, latitude within 90 degrees, and not (0, 0)."""
     return lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0) & ~((lon == 0) & (lat == 0))
@@ -101,14 +96,14 @@ def fare_features(clean: DataFrame) -> DataFrame:
         plat.alias("plat"),
         dlon.alias("dlon"),
         dlat.alias("dlat"),
-        F.trim(F.col("passenger_count")).try_cast("int").alias("passengers"),
+        F.trim(F.col("passenger_count")).try_cast("bigint").alias("passengers"),
     )
     rows = rows.withColumn("distance_km", haversine_km(F.col("plon"), F.col("plat"), F.col("dlon"), F.col("dlat")))
     ok = (
         F.col("hour").between(0, 23)
         & F.col("month").between(1, 12)
         & F.col("weekday").isNotNull()
-        & F.col("passengers").between(0, 20)
+        & (F.col("passengers") >= 0)
         & valid_point(F.col("plon"), F.col("plat"))
         & valid_point(F.col("dlon"), F.col("dlat"))
         & F.col("distance_km").isNotNull()

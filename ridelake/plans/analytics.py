@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.operators import models, sketches
+from ridelake.operators.areas import area_balance
+from ridelake.operators.forecast import hourly_forecast
 from ridelake.operators.profile import column_profile
 from ridelake.operators.rides import drop_incomplete
 from ridelake.plans.marts import CLEAN_ROWS_SQL, FARE_SQL, clean_landing
@@ -55,6 +57,16 @@ def fare_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.score_fares(model, features)
 
 
+def area_ride_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where cabs run short or pile up: pickups against drop-offs per hour of day and area."""
+    return area_balance(clean_landing(spark, tables_dir))
+
+
+def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast rides per hour next to the actual ones, over the last four weeks."""
+    return hourly_forecast(clean_landing(spark, tables_dir))
+
+
 def fare_per_km_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fare per kilometre of great-circle distance per pickup month, to follow pricing over time."""
     return models.fare_per_km(clean_landing(spark, tables_dir)).orderBy("pickup_year", "pickup_year_month")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridelake.operators.marts import ride_mart
 from ridelake.schema import MONTH, RIDE_COLUMNS, RIDE_SCHEMA, mart_schema
 from ridelake.sources.tables import BatchedTable, read_dataset, write_partitioned
+from ridelake.workspace import stored
 
 
 def new_rows(existing: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -16,6 +17,18 @@ def new_rows(existing: DataFrame, arrivals: DataFrame) -> DataFrame:
     return arrivals.select(*cols).dropDuplicates().join(existing.select(*cols), on=cols, how="left_anti")
 
 
+def rows_of_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """The ``rows`` whose pickup month is in ``months`` (stored, one row per month, not empty).
+
+    The first and last month bound the scan itself: they skip month
+    directories, or row groups by their statistics. Only those two values
+    reach Spark's driver, however many months there are.
+    """
+    first, last = months.agg(F.min("pickup_year_month"), F.max("pickup_year_month")).first()
+    within = F.col("pickup_year_month").between(first, last)
+    return rows.where(within).join(months.where(within), on=list(MONTH), how="left_semi")
+
+
 def merge_new_rides(table: BatchedTable, arrivals: DataFrame) -> bool:
     """Add the arrival rows the table lacks; rows sharing a key stay side by side.
 
@@ -25,17 +38,11 @@ def merge_new_rides(table: BatchedTable, arrivals: DataFrame) -> bool:
     already present, so merging the same arrivals again changes nothing.
     """
     arrivals = arrivals.select(*RIDE_COLUMNS).dropDuplicates().checkpoint(eager=True)
-    # Rows of other months can never equal an arrival, so only the arrivals'
-    # months of the table take part in the anti-join; the month filter also
-    # lets Parquet skip row groups by their min/max statistics.
-    months = arrivals.select(*MONTH).distinct().collect()
-    if not months:
+    if arrivals.isEmpty():
         return False
-    existing = table.read().where(
-        F.col("pickup_year").isin(sorted({m.pickup_year for m in months}))
-        & F.col("pickup_year_month").isin(sorted({m.pickup_year_month for m in months}))
-    )
-    fresh = new_rows(existing, arrivals).checkpoint(eager=True)
+    # Rows of other months can never equal an arrival.
+    months = stored(arrivals.select(*MONTH).distinct(), "arrival-months")
+    fresh = new_rows(rows_of_months(table.read(), months), arrivals).checkpoint(eager=True)
     if fresh.isEmpty():
         return False
     table.add_batch(fresh)
@@ -58,17 +65,15 @@ def refresh_month_mart(spark: SparkSession, store: str, mart: str, arrivals: Dat
     nothing; a run cut short is completed by the next one.
     """
     existing = read_dataset(spark, store, RIDE_SCHEMA)
-    fresh = new_rows(existing, arrivals).checkpoint(eager=True)
-    touched = fresh.select(*MONTH).distinct().checkpoint(eager=True)
-    # One row per month partition to rewrite: listing them lets the scan of
-    # the store skip every other month directory.
-    months = touched.collect()
-    if not months:
+    arrivals = stored(arrivals.select(*RIDE_COLUMNS), "arrivals")
+    arrived = stored(arrivals.select(*MONTH).distinct(), "arrival-months")
+    if arrived.isEmpty():
+        return arrived
+    fresh = stored(new_rows(rows_of_months(existing, arrived), arrivals), "new-rides")
+    touched = stored(fresh.select(*MONTH).distinct(), "touched-months")
+    if touched.isEmpty():
         return touched
-    years = sorted({m.pickup_year for m in months})
-    year_months = sorted({m.pickup_year_month for m in months})
-    pruned = existing.where(F.col("pickup_year").isin(years) & F.col("pickup_year_month").isin(year_months))
-    in_touched = pruned.join(touched, on=list(MONTH), how="left_semi")
+    in_touched = rows_of_months(existing, touched)
     write_partitioned(ride_mart(in_touched.unionByName(fresh), MONTH), mart, dynamic=True)
     fresh.write.mode("append").partitionBy(*MONTH).parquet(store)
     return touched

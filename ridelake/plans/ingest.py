@@ -7,12 +7,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.operators.rides import clean_rides, dedup_rows, drop_incomplete, ride_rows
+from ridelake.operators.typed import typed_rides
 from ridelake.schema import DEFAULT_TOPIC, RIDE_COLUMNS, RIDE_SCHEMA, RIDE_TABLE
-from ridelake.sources.tables import save_table, scan_table
+from ridelake.sources.tables import save_month_table, save_table, scan_table, text_months
 from ridelake.sources.topics import TopicSource
 from ridelake.streaming.ingest import drain, land, parse_records, read_landed, snapshot
 from ridelake.workspace import job_folder, read_table, table_path
 
+TYPED_TABLE = "TYPED_RIDES"
 LANDED_SCHEMA = "partition int, offset bigint, " + ", ".join(f"{c} string" for c in RIDE_COLUMNS)
 
 
@@ -80,6 +82,13 @@ def scan_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_table(spark, RIDE_TABLE).select(*RIDE_SCHEMA.fieldNames())
 
 
+def typed_ride_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean landed rows as table ``TYPED_RIDES``: numbers and instants for reporting tools, by month."""
+    clean = clean_rides(read_table(spark, tables_dir, "ride_landing"))
+    save_month_table(typed_rides(clean), TYPED_TABLE, job_folder(spark, "typed-rides"))
+    return text_months(scan_table(spark, TYPED_TABLE))
+
+
 def drop_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rows with no NULL among the 13 columns, repeats kept."""
     return drop_incomplete(read_table(spark, tables_dir, "ride_landing").select(*RIDE_COLUMNS))

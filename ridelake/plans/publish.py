@@ -23,7 +23,7 @@ from ridelake.plans.streams import drain_topics
 from ridelake.schema import DEFAULT_TOPIC, MONTH, REPORT_SCHEMA, RIDE_TABLE, ROUTE
 from ridelake.sources.tables import register_table, write_partitioned
 from ridelake.sources.topics import TopicSource
-from ridelake.workspace import job_folder, read_table
+from ridelake.workspace import job_folder, read_table, stored
 
 DEFAULT_SUITE = "rides_default"
 MART_NAMES = ("ride_per_month", "ride_amount_per_hour", "taxi_ride_local", "taxi_ride_local_per_hour")
@@ -101,6 +101,30 @@ def gated_mart_publish(spark: SparkSession, tables_dir: str, suite_name: str = D
     return gate(spark, clean, suites, suite_name, PublishTargets.under(work), work)
 
 
+def publish_without_conflicts(spark: SparkSession, tables_dir: str, suite_name: str = DEFAULT_SUITE) -> DataFrame:
+    """Hold back the clean rides whose key has several versions, then validate and publish the others.
+
+    The held-back rides are written to a dataset of their own. Returns, per
+    month, the rides published (0 when the suite fails) and held back.
+    """
+    work = job_folder(spark, "publish_without_conflicts")
+    clean = stored(clean_rides(read_table(spark, tables_dir, "ride_landing")), "clean-rides")
+    conflicts = stored(Q.repeated_values(clean, "key").select(F.col("v").alias("key")), "conflicting-keys")
+    held_path = f"{work}/held_back"
+    clean.join(conflicts, "key", "left_semi").select(*clean.columns).write.parquet(held_path)
+    others = clean.join(conflicts, "key", "left_anti").select(*clean.columns)
+    report = gate(
+        spark, others, read_table(spark, tables_dir, "expectation_suites"), suite_name, PublishTargets.under(work), work
+    )
+    passed = int(Q.verdict(report))
+    months = others.select(*MONTH, F.lit(passed).alias("published"), F.lit(0).alias("held")).unionByName(
+        spark.read.schema(clean.schema).parquet(held_path).select(*MONTH, F.lit(0).alias("published"), F.lit(1).alias("held"))
+    )
+    return months.groupBy(*MONTH).agg(
+        F.sum("published").alias("published_rides"), F.sum("held").alias("held_back_rides")
+    )
+
+
 def run_ride_job(
     spark: SparkSession,
     source: TopicSource,

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.schema import MONTH
@@ -15,12 +16,31 @@ MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def save_table(df: DataFrame, name: str, path: str) -> None:
-    """Replace catalog table ``name`` with ``df``, stored as Parquet at ``path``.
+    """Replace catalog table ``name`` with ``df``, stored as Parquet under ``path``.
 
-    The explicit path makes it an external table, so leftover files or an
-    older table at the same place are overwritten instead of failing.
+    The rows are written to a new folder there, and only then does the table
+    change over to it. Readers always find the old or the new table, a failed
+    write leaves the old one, and leftover files at ``path`` do no harm.
     """
-    df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
+    if df.sparkSession.catalog.tableExists(name) and df.sparkSession.table(name).columns != df.columns:
+        raise ValueError(f"table {name} exists with other columns")
+    folder = f"{path.rstrip('/')}/rows-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    register_table(df.sparkSession, name, folder)
+
+
+def save_month_table(df: DataFrame, name: str, path: str) -> None:
+    """Replace catalog table ``name`` with ``df``, stored at ``path`` (a new folder) by month directories.
+
+    All rows are written before the old table goes, so replacing it takes only
+    a moment in the catalog and a failed write leaves it as it was.
+    """
+    spark = df.sparkSession
+    write_partitioned(df, path)
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema.fields)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({', '.join(MONTH)}) LOCATION '{path}'")
+    spark.catalog.recoverPartitions(name)
 
 
 def register_table(spark: SparkSession, name: str, path: str) -> None:
@@ -70,9 +90,16 @@ def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """Read a (partitioned) Parquet dataset with an explicit schema.
 
     Partition values are read as the schema's types, so month keys stay text,
-    and an empty dataset still has its columns.
+    and an empty dataset still has its columns. A directory name cannot tell
+    an empty month key from a missing one. Datasets hold complete rows only,
+    so it is read as ``''``.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return text_months(spark.read.schema(schema).parquet(path).select(*schema.fieldNames()))
+
+
+def text_months(rows: DataFrame) -> DataFrame:
+    """``rows`` with month keys that came back as NULL from directory names as ``''``."""
+    return rows.withColumns({key: F.coalesce(key, F.lit("")) for key in MONTH if key in rows.columns})
 
 
 class BatchedTable:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-from ridelake.functions.rides import fare_value, utc_instant
+from ridelake.functions.rides import utc_instant
+from ridelake.operators.marts import fare_sums, fare_total
 from ridelake.operators.rides import drop_incomplete
 from ridelake.schema import MONTH, RIDE_COLUMNS
 from ridelake.sources.tables import write_partitioned
@@ -29,21 +30,16 @@ def distinct_complete_rows(parsed: DataFrame) -> DataFrame:
 
 def month_totals(parsed: DataFrame) -> DataFrame:
     """Running rides and exact fare sums per pickup month over distinct complete rows."""
-    rows = distinct_complete_rows(parsed)
-    fare = fare_value(F.col("fare_amount"))
-    return rows.groupBy(*MONTH).agg(
-        F.count(F.lit(1)).alias("total_ride"),
-        F.sum(fare).alias("_fare_sum"),
-        F.count(fare).alias("_fares"),
-    )
+    return distinct_complete_rows(parsed).groupBy(*MONTH).agg(F.count(F.lit(1)).alias("total_ride"), *fare_sums())
 
 
 def month_mart_columns(totals: DataFrame) -> DataFrame:
+    total = fare_total(F.col("_fare_sum"), F.col("_vast_sum"))
     return totals.select(
         *MONTH,
         "total_ride",
-        F.try_divide(F.col("_fare_sum").cast("double"), F.col("_fares")).alias("average_fare_amount"),
-        F.col("_fare_sum").cast("double").alias("total_fare_amount"),
+        F.try_divide(total, F.col("_fares")).alias("average_fare_amount"),
+        total.alias("total_fare_amount"),
     )
 
 
@@ -90,15 +86,15 @@ def hourly_windows(parsed: DataFrame, lateness: str = "6 hours") -> DataFrame:
     """
     timed = _timed(parsed).where(F.col("pickup_ts") <= F.col("timestamp"))
     watermarked = timed.withWatermark("pickup_ts", lateness).dropDuplicatesWithinWatermark(list(RIDE_COLUMNS))
-    fare = fare_value(F.col("fare_amount"))
+    total = fare_total(F.col("_fare_sum"), F.col("_vast_sum"))
     return (
         watermarked.groupBy(F.window("pickup_ts", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("rides"), F.sum(fare).alias("_fare_sum"), F.count(fare).alias("_fares"))
+        .agg(F.count(F.lit(1)).alias("rides"), *fare_sums())
         .select(
             F.col("w.start").alias("window_start"),
             F.col("w.end").alias("window_end"),
             "rides",
-            F.col("_fare_sum").cast("double").alias("total_fare_amount"),
-            F.try_divide(F.col("_fare_sum").cast("double"), F.col("_fares")).alias("average_fare_amount"),
+            total.alias("total_fare_amount"),
+            F.try_divide(total, F.col("_fares")).alias("average_fare_amount"),
         )
     )
