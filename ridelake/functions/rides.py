@@ -72,6 +72,11 @@ def vast_fare(fare_amount: Column) -> Column:
     return F.when(fare_value(fare_amount).isNull(), plain_number(fare_amount))
 
 
+def fare_number(fare_amount: Column) -> Column:
+    """The fare as a double, whatever its length, for uses that need no exact sum."""
+    return F.coalesce(fare_value(fare_amount).cast("double"), vast_fare(fare_amount))
+
+
 def utc_instant(text: Column) -> Column:
     """Timestamp of a ``YYYY-MM-DD HH:MM:SS UTC`` text, NULL for any other form.
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridelake.functions.rides import fare_value, plain_number, vast_fare
+from ridelake.functions.rides import fare_number, fare_value, vast_fare
 from ridelake.schema import HOUR, MONTH, PICKUP_LOCATION, ROUTE
 from ridelake.workspace import stored
 
@@ -245,7 +245,7 @@ def route_fare_drift(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
     text; ``median_change`` is NULL when the route had no fares that month. The
     medians are stored first, as both sides of the join read them.
     """
-    fare = plain_number(F.col("fare_amount"))
+    fare = fare_number(F.col("fare_amount"))
     medians = clean.groupBy(*MONTH, *ROUTE).agg(
         F.percentile_approx(fare, 0.5, accuracy).alias("median_fare"), F.count(fare).alias("fares")
     )

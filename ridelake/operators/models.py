@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from ridelake.functions.rides import fare_value, plain_number as coordinate
+from ridelake.functions.rides import fare_number, fare_value, plain_number as coordinate
 from ridelake.schema import ROUTE
 from ridelake.workspace import stored
 
@@ -88,7 +88,7 @@ def fare_features(clean: DataFrame) -> DataFrame:
     rows = clean.select(
         "key",
         "fare_amount",
-        fare_value(F.col("fare_amount")).cast("double").alias("fare"),
+        fare_number(F.col("fare_amount")).alias("fare"),
         F.col("pickup_hour").try_cast("int").alias("hour"),
         F.substring("pickup_year_month", 6, 2).try_cast("int").alias("month"),
         F.dayofweek(F.try_to_date(F.col("pickup_date"), "yyyy-MM-dd")).alias("weekday"),
@@ -154,7 +154,7 @@ def fare_anomaly_scores(clean: DataFrame, threshold: float = 3.0) -> DataFrame:
     a route that holds a large share of the rides. The score
     is the z-score of the fare; groups of one ride or without spread get none.
     """
-    rides = clean.select(*ROUTE, "pickup_hour", "key", "fare_amount", fare_value(F.col("fare_amount")).cast("double").alias("fare"))
+    rides = clean.select(*ROUTE, "pickup_hour", "key", "fare_amount", fare_number(F.col("fare_amount")).alias("fare"))
     rides = rides.where(F.col("fare").isNotNull())
     groups = [*ROUTE, "pickup_hour"]
     stats = rides.groupBy(*groups).agg(

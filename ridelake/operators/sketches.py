@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.rides import fare_value
+from ridelake.functions.rides import fare_number
 from ridelake.schema import MONTH, ROUTE
 
 # Relative standard deviation asked of HyperLogLog++; 1% keeps 5x that margin.
@@ -33,7 +33,7 @@ def approx_distinct_per_month(clean: DataFrame, columns: Sequence[str], alias: s
 
 def approx_fare_quantiles(clean: DataFrame, probabilities: Sequence[float] = (0.5, 0.9, 0.99)) -> DataFrame:
     """Approximate fare quantiles per pickup month; NULL for a month without fares."""
-    fare = fare_value(F.col("fare_amount")).cast("double")
+    fare = fare_number(F.col("fare_amount"))
     q = F.percentile_approx(fare, list(probabilities), QUANTILE_ACCURACY)
     names = [f"fare_p{int(round(p * 100)):02d}" for p in probabilities]
     agg = clean.groupBy(*MONTH).agg(q.alias("_q"))

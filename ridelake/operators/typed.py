@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.rides import fare_value, plain_number, utc_instant, vast_fare
+from ridelake.functions.rides import fare_number, plain_number, utc_instant
 from ridelake.schema import MONTH, ROUTE
 
 
@@ -16,9 +16,9 @@ def typed_rides(clean: DataFrame) -> DataFrame:
     pickup time from ``YYYY-MM-DD HH:MM:SS UTC``. Any other text gives NULL and
     puts the column's name into ``unread_columns``, which is NULL when all were read.
     """
-    fare, count = F.col("fare_amount"), F.trim("passenger_count")
+    count = F.trim("passenger_count")
     values = {
-        "fare_amount": F.coalesce(fare_value(fare).cast("double"), vast_fare(fare)),
+        "fare_amount": fare_number(F.col("fare_amount")),
         "pickup_at": utc_instant(F.col("pickup_datetime")),
         **{place: plain_number(F.col(place)) for place in ROUTE},
         "passenger_count": F.when(count.rlike(r"^[+-]?[0-9]+\z"), count.try_cast("bigint")),

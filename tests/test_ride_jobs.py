@@ -184,3 +184,25 @@ def test_empty_month_key_is_read_back_as_text(spark, scratch):
     write_partitioned(mart, os.path.join(scratch, "mart"))
     got = read_dataset(spark, os.path.join(scratch, "mart"), mart_schema(MONTH))
     assert {r.pickup_year_month for r in got.collect()} == {"", "2014-03"}
+
+
+def test_store_scan_is_limited_to_the_arrivals_months(spark, scratch):
+    from ridelake.plans.incremental import rows_of_months, write_ride_store
+    from ridelake.schema import MONTH, RIDE_SCHEMA
+    from ridelake.sources.tables import read_dataset
+
+    store = os.path.join(scratch, "store")
+    write_ride_store(rides(spark, [(str(m), "1", f"2014-{m:02}-02 10:15:00 UTC") for m in range(1, 8)]), store)
+    months = rides(spark, [("x",)]).select(*MONTH)
+    got = rows_of_months(read_dataset(spark, store, RIDE_SCHEMA), months)
+    assert [r.key for r in got.collect()] == ["3"]
+    scan = [line for line in got._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    limits = [line.split("PartitionFilters: ")[1].split("PushedFilters")[0] for line in scan]
+    assert limits and all("2014-03" in limit for limit in limits)
+
+
+def test_key_check_reads_the_rides_once(spark, sf001):
+    from ridelake.plans.quality import expect_unique
+
+    plan = expect_unique(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "ride_landing" not in plan  # everything comes from the stored counts per value
