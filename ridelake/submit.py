@@ -2,7 +2,7 @@
 
     spark-submit ridelake/submit.py CHECKPOINT SERVERS TOPICS
 
-reads every available record of the comma-separated TOPICS, saves the clean
+with the repository's folder on PYTHONPATH, reads every available record of the comma-separated TOPICS, saves the clean
 rides as table ``TAXI_TRANSACTIONS`` and ends. SERVERS lists message servers as
 ``host:port``, separated by commas; anything else is taken for a folder of
 Parquet files that holds the records. Run again with the same CHECKPOINT, it
