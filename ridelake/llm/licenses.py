@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
 from functools import cache
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from ridelake.llm.tables import map_texts
+
 #: Phrases that name a license family wherever they stand.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -104,7 +106,7 @@ NAMES = {
 #: How a name or label is used in a notice, with the weight of such a notice.
 FORMS = [(r"spdx license identifier {label}", 0.95), (r"(?:licensed|released|distributed|available) under (?:the )?(?:terms of )?(?:the )?(?:{name})", 0.9), (r"(?:{name})", 0.6)]
 #: A text without any of these words has no detection and is not searched.
-KEYWORDS = re.compile(rb"licen[cs]e|spdx|permission|redistribution|unencumbered|copyright|proprietary|unauthorized|cc0|cc.by|wtfpl|creative commons|gpl|bsd|apache|cecill")
+KEYWORDS = re.compile(rb"licen[cs]e|spdx|permission|redistribution|unencumbered|copyright|proprietary|unauthorized|cc0|cc[^a-z0-9]+by|wtfpl|creative|gpl|bsd|apache|cecill")
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -145,13 +147,19 @@ def detections(words: str) -> list[tuple[int, int, Rule]]:
     A match that lies within one of a rule before it, or covers one, is dropped.
     """
     kept: list[tuple[int, int, Rule]] = []
+    # No kept span lies within another, so their starts and ends have the same order.
+    starts: list[int] = []
     for rule in rules():
         if rule.keyword in words:
             for match in rule.pattern.finditer(words):
                 a, b = match.span()
-                if not any((c <= a and b <= d) or (a <= c and d <= b) for c, d, _ in kept):
-                    kept.append((a, b, rule))
-    return sorted(kept, key=lambda found: found[:2])
+                before, after = bisect_right(starts, a) - 1, bisect_left(starts, a)
+                within = before >= 0 and b <= kept[before][1]
+                covers = after < len(kept) and kept[after][1] <= b
+                if not within and not covers:
+                    starts.insert(before + 1, a)
+                    kept.insert(before + 1, (a, b, rule))
+    return kept
 
 
 def scan_text(text: str | None) -> tuple[int, list[tuple[int, str]], list[tuple[int, str, float]]]:
@@ -183,18 +191,16 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     have neither.
     """
 
-    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [scan_text(text) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"].astype("Int64"),
-                    "n_words": [n for n, _, _ in rows],
-                    "phrases": [[{"word": w, "label": x} for w, x in found] for _, found, _ in rows],
-                    "licenses": [[{"word": w, "label": x, "weight": y} for w, x, y in found] for _, _, found in rows],
-                }
-            )
+    def work(texts: pd.Series) -> pd.DataFrame:
+        rows = [scan_text(text) for text in texts]
+        return pd.DataFrame(
+            {
+                "n_words": [n for n, _, _ in rows],
+                "phrases": [[{"word": w, "label": x} for w, x in found] for _, found, _ in rows],
+                "licenses": [[{"word": w, "label": x, "weight": y} for w, x, y in found] for _, _, found in rows],
+            }
+        )
 
     place = "word: long, label: string"
-    schema = f"doc_id long, n_words long, phrases array<struct<{place}>>, licenses array<struct<{place}, weight: double>>"
-    return docs.select("doc_id", "text").mapInPandas(work, schema)
+    schema = f"n_words long, phrases array<struct<{place}>>, licenses array<struct<{place}, weight: double>>"
+    return map_texts(docs, work, schema)

@@ -31,7 +31,8 @@ BLOCK_ROUNDS = 256
 #: Follows every document.
 END_TOKEN = 1
 
-_PIECE = "doc_id long, start long, length long, doc_tokens long"
+#: Ids travel as text: pandas turns integers next to a null into floats, which cannot hold large ids.
+_PIECE = "doc_id string, start long, length long, doc_tokens long"
 
 
 def _queue_pieces(docs: DataFrame, definition: str, piece: int) -> DataFrame:
@@ -59,7 +60,8 @@ def _queue_pieces(docs: DataFrame, definition: str, piece: int) -> DataFrame:
 
     schema = f"{_PIECE}, source string, part int, queued long, ids binary"
     names = [field.split()[0] for field in schema.split(", ")]
-    columns = docs.select("doc_id", "text", F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
+    source = F.coalesce(F.col("source").cast("string"), F.lit(""))
+    columns = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text", source.alias("source"))
     return columns.mapInPandas(work, schema)
 
 
@@ -146,4 +148,5 @@ def pack(
     schema = f"{_PIECE}, source string, sequence_id long, offset long, ids binary"
     names = [field.split()[0] for field in schema.split(", ")]
     ready = timed.select(*order, "doc_id", "start", "length", "doc_tokens", "ids")
-    return ready.repartition("block").sortWithinPartitions(*order).mapInPandas(work, schema)
+    packed = ready.repartition("block").sortWithinPartitions(*order).mapInPandas(work, schema)
+    return packed.withColumn("doc_id", F.col("doc_id").cast("long"))

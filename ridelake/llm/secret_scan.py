@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 
+from ridelake.llm.tables import map_texts
+
 #: Known formats: kind, pattern, the group that is measured, and its least length.
 FORMATS = [
     (
@@ -89,10 +90,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     Null and empty texts have no spans.
     """
 
-    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            spans = [[{"start": a, "end": b, "kind": k} for a, b, k in secret_spans(text)] for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "spans": spans})
+    def work(texts: pd.Series) -> pd.DataFrame:
+        spans = [[{"start": a, "end": b, "kind": k} for a, b, k in secret_spans(text)] for text in texts]
+        return pd.DataFrame({"spans": spans})
 
-    schema = "doc_id long, spans array<struct<start: long, end: long, kind: string>>"
-    return docs.select("doc_id", "text").mapInPandas(work, schema)
+    return map_texts(docs, work, "spans array<struct<start: long, end: long, kind: string>>")

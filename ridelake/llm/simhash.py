@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.llm.components import connected_components
+from ridelake.llm.tables import map_texts
 from ridelake.workspace import stored
 
 BITS = 64
@@ -47,12 +48,11 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
 def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """doc_id and fingerprint (a signed long holding the 64 bits) of every document."""
 
-    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = np.array([fingerprint(text, shingle) for text in batch["text"]], dtype=np.uint64)
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "fingerprint": found.view(np.int64)})
+    def work(texts: pd.Series) -> pd.DataFrame:
+        found = np.array([fingerprint(text, shingle) for text in texts], dtype=np.uint64)
+        return pd.DataFrame({"fingerprint": found.view(np.int64)})
 
-    return docs.select("doc_id", "text").mapInPandas(work, "doc_id long, fingerprint long")
+    return map_texts(docs, work, "fingerprint long")
 
 
 def bit_planes(values: np.ndarray) -> list[int]:

@@ -1,11 +1,13 @@
-"""Helpers shared by the corpus operators: bounded broadcasts and the words of a text."""
+"""Helpers shared by the corpus operators: bounded broadcasts, the words of a text, and Python work on whole texts."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
 #: Rows of a lookup table that may be broadcast. The tables so limited hold a few numbers a row.
 BROADCAST_ROWS = 1_000_000
 
@@ -42,3 +44,19 @@ def words_of(text: Column) -> Column:
     plain = F.length(text) == F.octet_length(text)
     lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
     return F.array_remove(F.split(lowered, NON_WORD), "")
+
+
+def map_texts(docs: DataFrame, work: Callable[[pd.Series], pd.DataFrame], schema: str) -> DataFrame:
+    """doc_id with the columns (``schema``) that ``work`` makes of whole texts, one row per document.
+
+    Ids travel as text: pandas turns integers next to a null into floats, which cannot hold large ids.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = work(batch["text"])
+            found.insert(0, "doc_id", batch["doc_id"])
+            yield found
+
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
+    return rows.mapInPandas(run, f"doc_id string, {schema}").withColumn("doc_id", F.col("doc_id").cast("long"))
