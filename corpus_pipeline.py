@@ -16,9 +16,19 @@ from ridelake.llm.tables import lookup
 from ridelake.workspace import read_table, stored
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``dropped``, a stored table of ids."""
-    return docs.join(lookup(dropped), "doc_id", "left_anti")
+#: A row's file (hashed) and its place there. Unlike doc_id these are never null and never shared.
+ROW = ["_row_file", "_row_index"]
+
+
+def _located(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet, with the columns ROW."""
+    file, index = F.xxhash64("_metadata.file_path"), F.col("_metadata.row_index")
+    return docs.select("*", file.alias(ROW[0]), index.alias(ROW[1]))
+
+
+def _without(docs: DataFrame, dropped: DataFrame, label: str) -> DataFrame:
+    """``docs`` without the rows whose ROW is in ``dropped``."""
+    return _located(docs).join(lookup(stored(dropped.select(*ROW), label)), ROW, "left_anti").drop(*ROW)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,20 +40,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of equal texts, keep the document with the smallest id."""
-    found = exact_dedup.exact_duplicates(docs)
-    return _without(docs, stored(found.where(~F.col("kept")).select("doc_id"), "copies"))
+    found = exact_dedup.exact_duplicates(_located(docs), carry=ROW)
+    return _without(docs, found.where(~F.col("kept")), "copies")
 
 
 def keep_distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest id."""
-    found = simhash.near_duplicates(docs)
-    return _without(docs, stored(found.where("doc_id != component_id").select("doc_id"), "near-copies"))
+    found = simhash.near_copies(_located(docs), carry=ROW)
+    return _without(docs, found.where(~F.col("kept")), "near-copies")
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a notable part is benchmark text."""
-    found = decontaminate.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return _without(docs, stored(found.where("contaminated").select("doc_id"), "contaminated-ids"))
+    found = decontaminate.contamination(_located(docs), read_table(spark, tables_dir, "benchmark"), carry=ROW)
+    return _without(docs, found.where("contaminated"), "contaminated-rows")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ reads it: the join keys are broadcast, in blocks of bounded size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -104,17 +105,18 @@ def window_hits(docs: DataFrame, windows: DataFrame, keys: list[str]) -> DataFra
     return reduce(DataFrame.unionByName, found)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per document: how much of it is benchmark text.
 
     ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other
-    columns are ignored. Returns doc_id, n_words, n_hit (words inside any
+    columns are ignored, but those of ``docs`` named in ``carry`` are returned
+    too, after doc_id. Returns doc_id, n_words, n_hit (words inside any
     occurrence of a window), item_ids (sorted as strings) and contaminated
     (``n_hit`` is at least a twentieth of ``n_words``, and not zero). A null or
     wordless text has no words and is clean, and so is everything when the
     benchmark is empty. Repeated rows each get their own, equal result.
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    docs = docs.select("doc_id", *carry, "text", F.xxhash64("text").alias("text_hash"))
     keys = ["doc_id", "text_hash"]
     windows = stored(item_windows(benchmark), "windows")
     hits = stored(window_hits(docs, windows, keys), "hits")
@@ -139,12 +141,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = stored(covered.join(items, keys, "left"), "contaminated").select(
         F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), "n_hit", "item_ids"
     )
-    counted = docs.select(*keys, F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
+    counted = docs.select(*keys, *carry, F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
     n_hit = F.coalesce("n_hit", F.lit(0)).cast("long")
     return counted.join(
         found, F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left"
     ).select(
         "doc_id",
+        *carry,
         "n_words",
         n_hit.alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),

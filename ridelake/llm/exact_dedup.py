@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,14 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITESPACE, " ")
 
 
-def exact_duplicates(docs: DataFrame, digest_all: bool = False, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, digest_all: bool = False, broadcast_rows: int = BROADCAST_ROWS, carry: Sequence[str] = ()
+) -> DataFrame:
     """One row per document: its group of equal texts, and whether it is the one that stays.
 
     Texts are equal when they are the same after :func:`normalised`. ``docs``
-    needs doc_id and text; other columns are ignored. Returns doc_id, keep_id
+    needs doc_id and text; other columns are ignored, but those named in
+    ``carry`` are returned too, after doc_id. Returns doc_id, keep_id
     (smallest doc_id of the group), group_size, kept, and digest (SHA-256 of
     the normalised text).
 
@@ -38,9 +43,11 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False, broadcast_rows:
     text = normalised(F.col("text"))
     rows = docs.select(
         "doc_id",
+        *carry,
         text.alias("text"),
     ).select(
         "doc_id",
+        *carry,
         "text",
         F.length("text").alias("length"),
         F.xxhash64(F.substring("text", 1, PREFIX_CHARS)).alias("prefix"),
@@ -61,7 +68,7 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False, broadcast_rows:
         rows = rows.withColumn("shared", F.lit(True))
     full = F.sha2("text", 256)
     digest = full if digest_all else F.when(F.col("shared"), full)
-    hashed = rows.select("doc_id", F.coalesce("shared", F.lit(False)).alias("shared"), digest.alias("digest"))
+    hashed = rows.select("doc_id", *carry, F.coalesce("shared", F.lit(False)).alias("shared"), digest.alias("digest"))
     hashed = stored(hashed, "digests")
     groups = stored(
         hashed.where("shared")
@@ -76,6 +83,7 @@ def exact_duplicates(docs: DataFrame, digest_all: bool = False, broadcast_rows:
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return hashed.join(groups, key == F.col("shared_digest"), "left").select(
         "doc_id",
+        *carry,
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.col("doc_id").eqNullSafe(keep).alias("kept"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -45,14 +45,14 @@ def fingerprint(text: str | None, shingle: int = 3) -> int:
     return int(np.packbits(2 * counts > len(spans), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """doc_id and fingerprint (a signed long holding the 64 bits) of every document."""
+def fingerprints(docs: DataFrame, shingle: int = 3, carry: Sequence[str] = ()) -> DataFrame:
+    """doc_id, ``carry`` and fingerprint (a signed long holding the 64 bits) of every document."""
 
     def work(texts: pd.Series) -> pd.DataFrame:
         found = np.array([fingerprint(text, shingle) for text in texts], dtype=np.uint64)
         return pd.DataFrame({"fingerprint": found.view(np.int64)})
 
-    return map_texts(docs, work, "fingerprint long")
+    return map_texts(docs, work, "fingerprint long", carry)
 
 
 def bit_planes(values: np.ndarray) -> list[int]:
@@ -200,20 +200,34 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 3) -> DataF
     be reached over links of at most ``radius`` differing bits. Equal
     fingerprints are compared once, whatever the number of their documents.
     Null, empty and blank texts all have fingerprint zero, which links like
-    any other. A row with a null doc_id joins the component of its
-    fingerprint; if no other row has that fingerprint, its component is null.
+    any other. Rows with a null doc_id are linked like any other too; a
+    component of only such rows has a null component_id.
     """
-    marked = stored(fingerprints(docs, shingle), "fingerprints")
-    nodes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    nodes = stored(nodes, "fingerprint-nodes")
-    links = stored(fingerprint_links(nodes.where(F.col("node").isNotNull()), radius), "fingerprint-links")
+    return near_copies(docs, shingle, radius).select("doc_id", "fingerprint", "component_id")
+
+
+def near_copies(docs: DataFrame, shingle: int = 3, radius: int = 3, carry: Sequence[str] = ()) -> DataFrame:
+    """:func:`near_duplicates` with the columns ``carry`` (long, no nulls), and kept: true for one row per component.
+
+    The row that stays is one with the smallest doc_id; a null doc_id is never
+    chosen over a real one.
+    """
+    marked = fingerprints(docs, shingle, carry).withColumn("place", F.monotonically_increasing_id())
+    marked = stored(marked, "fingerprints")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place")
+    # Fingerprints are their own node ids: a doc_id can be null, or stand for several texts.
+    nodes = marked.groupBy("fingerprint").agg(F.min(first).alias("first"))
+    nodes = stored(nodes.withColumn("node", F.col("fingerprint")), "fingerprint-nodes")
+    links = stored(fingerprint_links(nodes, radius), "fingerprint-links")
     roots = connected_components(links)
-    groups = stored(
-        nodes.join(roots, "node", "left").select(
-            "fingerprint", F.coalesce("component", "node").alias("component_id")
-        ),
-        "fingerprint-groups",
-    )
+    linked = nodes.join(roots, "node", "left").select("fingerprint", "first", F.coalesce("component", "node").alias("root"))
+    linked = stored(linked, "fingerprint-roots")
+    firsts = stored(linked.groupBy("root").agg(F.min("first").alias("keep")), "component-firsts")
+    groups = stored(linked.join(firsts, "root").select("fingerprint", "keep"), "fingerprint-groups")
     return marked.join(groups, "fingerprint").select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+        "doc_id",
+        *carry,
+        F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+        F.col("keep.doc_id").alias("component_id"),
+        (F.col("place") == F.col("keep.place")).alias("kept"),
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -46,17 +46,22 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lowered, NON_WORD), "")
 
 
-def map_texts(docs: DataFrame, work: Callable[[pd.Series], pd.DataFrame], schema: str) -> DataFrame:
+def map_texts(
+    docs: DataFrame, work: Callable[[pd.Series], pd.DataFrame], schema: str, carry: Sequence[str] = ()
+) -> DataFrame:
     """doc_id with the columns (``schema``) that ``work`` makes of whole texts, one row per document.
 
+    ``carry`` names long columns without nulls that are returned after doc_id.
     Ids travel as text: pandas turns integers next to a null into floats, which cannot hold large ids.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = work(batch["text"])
-            found.insert(0, "doc_id", batch["doc_id"])
+            for at, name in enumerate(["doc_id", *carry]):
+                found.insert(at, name, batch[name])
             yield found
 
-    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text")
-    return rows.mapInPandas(run, f"doc_id string, {schema}").withColumn("doc_id", F.col("doc_id").cast("long"))
+    rows = docs.select(F.col("doc_id").cast("string").alias("doc_id"), *carry, "text")
+    carried = "".join(f"{name} long, " for name in carry)
+    return rows.mapInPandas(run, f"doc_id string, {carried}{schema}").withColumn("doc_id", F.col("doc_id").cast("long"))
