@@ -26,8 +26,9 @@ def exact_duplicates(
     Texts are equal when they are the same after :func:`normalised`. ``docs``
     needs doc_id and text; other columns are ignored, but those named in
     ``carry`` are returned too, after doc_id. Returns doc_id, keep_id
-    (smallest doc_id of the group), group_size, kept, and digest (SHA-256 of
-    the normalised text).
+    (smallest doc_id of the group), group_size, kept (true for exactly one row
+    of the group, which has that id), and digest (SHA-256 of the normalised
+    text).
 
     Rows are grouped by length first. Rows whose length is shared are grouped
     by a hash of their first characters. Only texts in a group that is still
@@ -37,8 +38,8 @@ def exact_duplicates(
     lookup would no longer fit in memory, all texts are hashed in full.
 
     Null and empty texts are equal to each other. Rows that repeat both the
-    doc_id and the text count one by one in group_size and share one fate. A
-    null doc_id is never chosen over a real one.
+    doc_id and the text count one by one in group_size, and all but one of them
+    go. A null doc_id is never chosen over a real one.
     """
     text = normalised(F.col("text"))
     rows = docs.select(
@@ -69,13 +70,20 @@ def exact_duplicates(
     full = F.sha2("text", 256)
     digest = full if digest_all else F.when(F.col("shared"), full)
     hashed = rows.select("doc_id", *carry, F.coalesce("shared", F.lit(False)).alias("shared"), digest.alias("digest"))
-    hashed = stored(hashed, "digests")
+    # Numbered once and stored, so that one of several rows with the smallest id can be chosen.
+    hashed = stored(hashed.withColumn("place", F.monotonically_increasing_id()), "digests")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place"))
     groups = stored(
         hashed.where("shared")
         .groupBy("digest")
-        .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+        .agg(first.alias("first"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1")
-        .withColumnRenamed("digest", "shared_digest"),
+        .select(
+            F.col("digest").alias("shared_digest"),
+            F.col("first.doc_id").alias("keep_id"),
+            F.col("first.place").alias("keep_place"),
+            "group_size",
+        ),
         "equal-texts",
     )
     # Single rows are joined on a hash of their id, so that those without a digest don't meet in one task.
@@ -86,6 +94,6 @@ def exact_duplicates(
         *carry,
         keep.alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.col("doc_id").eqNullSafe(keep).alias("kept"),
+        (F.col("place") == F.coalesce("keep_place", "place")).alias("kept"),
         "digest",
     )
