@@ -32,8 +32,13 @@ def _without(docs: DataFrame, dropped: DataFrame, label: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without letters."""
+    """Drop documents whose language cannot be told: null texts and texts without letters.
+
+    Without labelled texts no language is known, and the same documents are dropped.
+    """
     prototypes = language.learn_languages(docs.where(id_bucket(3) != 1))
+    if not prototypes:
+        return docs.where(language.has_letters(F.col("text")))
     found = language.language(F.col("text"), prototypes)
     return docs.where(found["lang_pred"] != language.UNDETERMINED)
 

@@ -87,6 +87,16 @@ def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
     return {lang: vector / np.linalg.norm(vector) for lang, vector in sorted(prototypes.items())}
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has any letter, without which it is in no language; false for null."""
+
+    @F.pandas_udf("boolean")
+    def search(texts: pd.Series) -> pd.Series:
+        return pd.Series([any(map(str.isalpha, text or "")) for text in texts], dtype=bool)
+
+    return search(text)
+
+
 def language(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
     """A struct of lang_pred, the most similar language, and score, its cosine (0 at least).
 
