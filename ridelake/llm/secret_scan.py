@@ -30,6 +30,9 @@ SENSITIVE = re.compile(
 #: A candidate has both letters and digits. It starts at most REACH characters after a sensitive word.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
 REACH = 64
+BEGIN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]")
+#: What may stand between a secret and its continuation on the next line.
+NEXT_LINE = re.compile(r"""["']?[\x20\t]*\r?\n[\x20\t]*["']?""")
 #: Characters on both sides that prime the compressor, and the compressed bytes a character from which a string is new.
 AROUND, NOVELTY = 1024, 0.7
 
@@ -64,18 +67,24 @@ def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
     tried, known = -1, sorted((start, end) for start, _, end, _ in found)
     at = 0
     for word in SENSITIVE.finditer(text):
-        for match in CANDIDATE.finditer(text, max(word.end(), tried), word.end() + REACH + 4096):
-            if match.start() > word.end() + REACH:
-                break
-            start, end = match.span()
-            tried = end
-            while at < len(known) and known[at][1] <= start:
-                at += 1
-            if at < len(known) and known[at][0] < end:
-                continue  # part of a known format, which is reported already
-            around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-            if novelty(match[0], around) >= NOVELTY:
-                found.append((start, len(FORMATS), end, NOVEL))
+        for begin in BEGIN.finditer(text, max(word.end(), tried), word.end() + REACH + 1):
+            start = begin.start()
+            while start >= tried:
+                match = CANDIDATE.match(text, start)
+                tried = end = match.end() if match else start + 1
+                if not match:
+                    break
+                while at < len(known) and known[at][1] <= start:
+                    at += 1
+                # Part of a known format is reported already.
+                if at == len(known) or known[at][0] >= end:
+                    around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
+                    if novelty(match[0], around) < NOVELTY:
+                        break
+                    found.append((start, len(FORMATS), end, NOVEL))
+                if not (following := NEXT_LINE.match(text, end)):
+                    break
+                start = following.end()
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
@@ -87,6 +96,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     key id), ``hex`` (a long hexadecimal string) and ``novel``: a string of
     letters and digits near a sensitive word that stays incompressible although
     the compressor is primed with common identifiers and the text around it.
+    Such a string may also follow a secret directly on the next line, as in a
+    key of many lines.
     Null and empty texts have no spans.
     """
 
