@@ -56,6 +56,19 @@ def novelty(candidate: str, around: str) -> float:
     return (len(packer.compress(candidate.encode())) - len(packer.compress(b""))) / len(candidate)
 
 
+def surroundings(text: str, start: int, end: int) -> str:
+    """The text on both sides of a candidate, with other copies of it blanked out.
+
+    A secret is no less a secret where it stands twice. Copies may be assigned
+    to other names, so each long part between equals signs is blanked out.
+    """
+    candidate = text[start:end]
+    before, after = text[max(0, start - AROUND - len(candidate)) : start], text[end : end + AROUND + len(candidate)]
+    for part in [part for part in candidate.split("=") if len(part) >= 16] or [candidate]:
+        before, after = (side.replace(part, " " * len(part)) for side in (before, after))
+    return before[-AROUND:] + after[:AROUND]
+
+
 def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret in a text, in code points, ordered by start, then by kind as listed."""
     text = text or ""
@@ -78,8 +91,7 @@ def secret_spans(text: str | None) -> list[tuple[int, int, str]]:
                     at += 1
                 # Part of a known format is reported already.
                 if at == len(known) or known[at][0] >= end:
-                    around = text[max(0, start - AROUND) : start] + text[end : end + AROUND]
-                    if novelty(match[0], around) < NOVELTY:
+                    if novelty(match[0], surroundings(text, start, end)) < NOVELTY:
                         break
                     found.append((start, len(FORMATS), end, NOVEL))
                 if not (following := NEXT_LINE.match(text, end)):
