@@ -18,12 +18,16 @@ from ridelake.llm import (
     exact_dedup,
     language,
     licenses,
+    manifest,
     packing,
+    phrases,
+    privacy,
     quality,
     secret_scan,
     sharding,
     simhash,
 )
+from ridelake.llm.tables import lowered
 from ridelake.workspace import read_table
 
 SHARDS = 24
@@ -41,6 +45,18 @@ def id_bucket(buckets: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % buckets
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, joined by commas."""
+    return F.array_join(
+        F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
+    )
+
+
+def _count(kind: str) -> Column:
+    """The number of spans of a kind."""
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+
 def clean_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that many sites share."""
     return boilerplate.remove_cross_site_lines(read_table(spark, tables_dir, "documents"))
@@ -90,19 +106,9 @@ def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in each document: counts by known format, and all spans."""
     found = secret_scan.find_secrets(read_table(spark, tables_dir, "documents"))
     known = F.filter("spans", lambda span: span["kind"] != secret_scan.NOVEL)
-
-    def listed(spans: Column) -> Column:
-        return F.array_join(
-            F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))),
-            ",",
-        )
-
-    def count(kind: str) -> Column:
-        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-
-    counts = [count(kind) for kind, *_ in secret_scan.FORMATS]
+    counts = [_count(kind) for kind, *_ in secret_scan.FORMATS]
     return found.select(
-        "doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
     )
 
 
@@ -152,3 +158,41 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.learn_quality(docs, read_table(spark, tables_dir, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= quality.GOOD_SCORE).cast("int"))
+
+
+def document_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's proof in a manifest by language, tried on a third of them with upper case lost."""
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaf = manifest.row_digest(*fields, F.col("text"))
+    rows = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        "lang",
+        leaf.alias("leaf"),
+        F.when(tampered, manifest.row_digest(*fields, lowered(F.col("text")))).alias("tampered_leaf"),
+    )
+    found = manifest.proofs(rows, "lang", "doc_id", "leaf", "tampered_leaf")
+    folded = manifest.folded(F.coalesce("tampered_leaf", "leaf"), F.col("proof"))
+    return found.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+        folded.alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def corpus_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document, and the terms around it that would give it away."""
+    found = privacy.find_personal_data(read_table(spark, tables_dir, "documents"))
+    known = F.filter("spans", lambda span: span["kind"] != privacy.TERM)
+    counts = [_count(kind) for kind in privacy.FORMATS]
+    return found.select(
+        "doc_id", *counts, F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
+    )

@@ -29,21 +29,27 @@ def broadcast_blocks(table: DataFrame, key: Column, limit: int = BROADCAST_ROWS)
     return [F.broadcast(table.where(F.pmod(F.xxhash64(key), F.lit(parts)) == i)) for i in range(parts)]
 
 
-def lookup(table: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
+def lookup(table: DataFrame, limit: int = BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
     """``table`` (stored) for a join with whole texts: broadcast up to ``limit`` rows, so that the texts stay in place.
 
+    ``weight`` says for how many rows each one counts, where rows hold arrays.
     A larger table is left to an ordinary shuffle join.
     """
-    return F.broadcast(table) if table.limit(limit + 1).count() <= limit else table
+    if weight is None:
+        return F.broadcast(table) if table.limit(limit + 1).count() <= limit else table
+    return F.broadcast(table) if (table.agg(F.sum(weight)).first()[0] or 0) <= limit else table
 
 
-def words_of(text: Column) -> Column:
-    """The words of a text: runs of digits, letters and non-ASCII characters, A-Z lower-cased."""
-    text = F.coalesce(text, F.lit(""))
+def lowered(text: Column) -> Column:
+    """The text with A-Z lower-cased, and nothing else."""
     # lower() is quicker, but equal only where there are no letters beyond ASCII to change.
     plain = F.length(text) == F.octet_length(text)
-    lowered = F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
-    return F.array_remove(F.split(lowered, NON_WORD), "")
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+
+
+def words_of(text: Column) -> Column:
+    """The words of a text: runs of digits, letters and non-ASCII characters, A-Z lower-cased."""
+    return F.array_remove(F.split(lowered(F.coalesce(text, F.lit(""))), NON_WORD), "")
 
 
 def map_texts(
