@@ -69,7 +69,7 @@ def test_a_long_text_is_worked_on_in_blocks(spark, rows, monkeypatch):
     assert [words[i] for i in ids if i] == [word.encode() for piece in words_by_piece(text) for word in piece]
     known = phrases.np.full(1 << 10, 2**64 - 1, phrases.np.uint64)
     got = Counter()
-    for batch in phrases._candidates("en", [text.encode()], known, known, True):
+    for batch in phrases._named_candidates("en", [text.encode()], known, known):
         for row in batch.to_pylist():
             got[row["phrase"]] += row["count"]
     want = Counter()
