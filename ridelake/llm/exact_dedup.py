@@ -19,7 +19,7 @@ def normalised(text: Column) -> Column:
 
 
 def exact_duplicates(
-    docs: DataFrame, digest_all: bool = False, broadcast_rows: int = BROADCAST_ROWS, carry: Sequence[str] = ()
+    docs: DataFrame, digest_all: bool = False, marks: int = BROADCAST_ROWS, carry: Sequence[str] = ()
 ) -> DataFrame:
     """One row per document: its group of equal texts, and whether it is the one that stays.
 
@@ -34,8 +34,9 @@ def exact_duplicates(
     by a hash of their first characters. Only texts in a group that is still
     shared are hashed in full, while the table is read again; the others are
     known to be single. Their digest is null, unless ``digest_all`` asks for it
-    as an output. Above ``broadcast_rows`` shared groups, which is where a
-    lookup would no longer fit in memory, all texts are hashed in full.
+    as an output. The shared groups are marked in a bitmap of ``marks`` rows,
+    whose size doesn't grow with the table. A single text that happens to fall
+    on a mark is hashed too, which changes no result.
 
     Null and empty texts are equal to each other. Rows that repeat both the
     doc_id and the text count one by one in group_size, and all but one of them
@@ -55,18 +56,19 @@ def exact_duplicates(
     )
     brief = stored(rows.select("length", "prefix"), "text-outlines")
     lengths = stored(brief.groupBy("length").count().where("count > 1").select("length"), "shared-lengths")
+    slot, bit = f"pmod(xxhash64(length, prefix), {marks})", "int(pmod(xxhash64(prefix, length), 64))"
     shared = stored(
         brief.join(lengths, "length", "left_semi")
         .groupBy("length", "prefix")
         .count()
         .where("count > 1")
-        .select("length", "prefix", F.lit(True).alias("shared")),
+        .selectExpr(f"{slot} AS marked", f"shiftleft(1L, {bit}) AS bit")
+        .groupBy("marked")
+        .agg(F.bit_or("bit").alias("bits")),
         "shared-prefixes",
     )
-    if shared.count() <= broadcast_rows:
-        rows = rows.join(F.broadcast(shared), ["length", "prefix"], "left")
-    else:
-        rows = rows.withColumn("shared", F.lit(True))
+    rows = rows.withColumn("slot", F.expr(slot)).join(F.broadcast(shared), F.col("slot") == F.col("marked"), "left")
+    rows = rows.withColumn("shared", F.expr(f"getbit(bits, {bit}) = 1"))
     full = F.sha2("text", 256)
     digest = full if digest_all else F.when(F.col("shared"), full)
     hashed = rows.select("doc_id", *carry, F.coalesce("shared", F.lit(False)).alias("shared"), digest.alias("digest"))

@@ -16,10 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.llm.tables import lookup
+from ridelake.workspace import stored
+
 DIMENSIONS = 1024
 SEED = 7
-#: Labelled texts learned from in each language, about, and languages at most: the most frequent ones.
-TEXTS_PER_LANGUAGE, LANGUAGES = 2000, 500
+#: Labelled texts learned from in each language, about.
+TEXTS_PER_LANGUAGE = 2000
 UNDETERMINED = "und"
 
 _CHUNK = 1 << 20
@@ -64,12 +67,13 @@ def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
     Learns from about TEXTS_PER_LANGUAGE texts a language, chosen by a hash of
     doc_id. Rows without text or language teach nothing.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
-    if not sizes:
+    known = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
+    sizes = stored(known.groupBy("lang").count(), "language-sizes").withColumnRenamed("lang", "known_lang")
+    if sizes.isEmpty():
         return {}
-    rates = F.create_map(*[F.lit(x) for lang, n in sizes for x in (lang, min(1.0, TEXTS_PER_LANGUAGE / n))])
-    picked = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1 << 20)) < rates[F.col("lang")] * (1 << 20)
+    known = known.join(lookup(sizes), F.col("lang") == F.col("known_lang"))
+    rate = F.least(F.lit(1.0), TEXTS_PER_LANGUAGE / F.col("count")) * (1 << 20)
+    picked = F.pmod(F.xxhash64("doc_id", F.lit(SEED)), F.lit(1 << 20)) < rate
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
@@ -81,10 +85,11 @@ def learn_languages(docs: DataFrame) -> dict[str, np.ndarray]:
             yield pd.DataFrame({"lang": lang, "at": np.arange(DIMENSIONS), "value": total.astype(float)})
 
     sums = known.where(picked).select("lang", "text").mapInPandas(work, "lang string, at int, value double")
-    prototypes: dict[str, np.ndarray] = {}
-    for lang, at, value in sums.groupBy("lang", "at").agg(F.sum("value")).collect():
-        prototypes.setdefault(lang, np.zeros(DIMENSIONS, dtype=np.float32))[at] = value
-    return {lang: vector / np.linalg.norm(vector) for lang, vector in sorted(prototypes.items())}
+    # One vector of fixed size for each language reaches the driver.
+    found = sums.groupBy("lang", "at").agg(F.sum("value").alias("value")).orderBy("lang", "at").toArrow()
+    vectors = found["value"].to_numpy().astype(np.float32).reshape(-1, DIMENSIONS)
+    names = found["lang"].to_pylist()[::DIMENSIONS]
+    return {lang: vector / np.linalg.norm(vector) for lang, vector in zip(names, vectors, strict=True)}
 
 
 def has_letters(text: Column) -> Column:

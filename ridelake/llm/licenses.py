@@ -263,7 +263,7 @@ def rules() -> list[Rule]:
     for short, label in SHORT:
         made += [(label, form.format(name=short), _keyword(short), 0.8) for form in DECLARATIONS]
     made += [(label, pattern, _keyword(pattern), 0.5) for pattern, label in FAMILIES]
-    return [Rule(label, re.compile(rf"(?<!\S)(?:{p})(?!\S)"), keyword, weight) for label, p, keyword, weight in made]
+    return [Rule(label, re.compile(rf"(?<![^ ])(?:{p})(?![^ ])"), keyword, weight) for label, p, keyword, weight in made]
 
 
 def _keyword(pattern: str) -> str:
@@ -304,7 +304,7 @@ def scan_text(text: str | None) -> tuple[int, list[tuple[int, str]], list[tuple[
     if not KEYWORDS.search(data):
         return len(found), [], []
     words = b" ".join(found).decode()
-    named = [(m.start(), label) for p, label in PHRASES.items() for m in re.finditer(rf"(?<!\S){p}(?!\S)", words)]
+    named = [(m.start(), label) for p, label in PHRASES.items() for m in re.finditer(rf"(?<![^ ]){p}(?![^ ])", words)]
     licenses = detections(words)
     places, count, before = {}, 0, 0
     for at in sorted({at for at, _ in named} | {at for at, _, _ in licenses}):
