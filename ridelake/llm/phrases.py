@@ -3,18 +3,20 @@
 A phrase can only be frequent if the phrases left of its last word and right of
 its first word are. The candidates are therefore the phrases found in a sample,
 with a lowered threshold, and their negative border: phrases that were not
-found, but both of whose parts were. One pass over the corpus counts both. If
-a phrase of the border is frequent after all, longer ones may have been missed:
-further passes count what it could be part of, until nothing new is frequent.
-
-What the passes know is held as a bitmap of hashes. A false positive there only
-makes a pass count a phrase more; counts are kept by the phrases themselves.
+found, but both of whose parts were. One pass over the corpus counts both, by
+their hashes. If a phrase of the border is frequent after all, longer ones may
+have been missed. The last pass counts whatever contains such a phrase, to its
+full length, so that nothing is left to expand, and all phrases found before by
+their words.
+
+What a pass knows is held as a bitmap of hashes. Equal hashes only make it count
+more phrases; the last pass keeps them apart.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -29,8 +31,8 @@ from ridelake.workspace import stored
 
 FREQUENT = 100
 LONGEST = 5
-#: One document in this many is in the sample; a phrase is proposed at half of its share of FREQUENT.
-SAMPLE = 8
+#: One document in this many is in the sample; a phrase is proposed at this part of its share of FREQUENT.
+SAMPLE, LOWERED = 8, 0.75
 TOP = 2000
 #: Most bits of a bitmap, and bits for each phrase below that.
 BITMAP_BITS, PHRASE_BITS = 1 << 28, 32
@@ -42,7 +44,7 @@ BREAK = b"\xff"
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + BREAK * 10)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-_SCHEMA = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("code", pa.int64()), ("count", pa.int64())])
+_NAMED = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("words", pa.int32()), ("count", pa.int64())])
 
 
 def _bitmap(phrases: DataFrame) -> np.ndarray:
@@ -76,45 +78,77 @@ def _word_ids(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     return np.concatenate(found) if found else np.zeros(0, np.int32), list(numbers)
 
 
-def _candidates(lang: str, texts: list[bytes], known: np.ndarray | None, fresh: np.ndarray | None, first: bool) -> Iterator[pa.RecordBatch]:
-    """How often each candidate occurs in some texts of a language."""
-    ids, words = _word_ids(texts)
+def _word_codes(lang: str, words: list[bytes]) -> np.ndarray:
+    """Hashes of a language's words. Those of phrases are made of them."""
     seed = xxhash.xxh64_intdigest(lang)
-    word_codes = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
-    words = pa.array(words, pa.binary())
-
-    def batch(size: int, parts: list[np.ndarray], codes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        phrase = pc.binary_join_element_wise(*[words.take(pa.array(part)) for part in parts], b" ")
-        lengths = pa.array(np.full(len(codes), size, np.int32))
-        columns = [pa.array([lang]).take(pa.array(np.zeros(len(codes), np.int32))), phrase.cast(pa.string()), lengths]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(codes.view(np.int64)), pa.array(counts)], schema=_SCHEMA)
-
-    if first:
-        counts = np.bincount(ids, minlength=len(words))[1:]
-        yield pa.RecordBatch.from_pylist([{"lang": lang, "phrase": "", "words": 0, "code": 0, "count": int(counts.sum())}], _SCHEMA)
-        yield batch(1, [np.arange(1, len(words))], word_codes[1:], counts)
-    for start in range(0, len(ids) if known is not None else 0, BLOCK):
+    return np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
+
+
+def _longer(codes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of phrases that are a word longer, given those of ``words``."""
+    return codes[:-1] * _FACTOR + words[len(words) - len(codes) + 1 :]
+
+
+def _counted_words(lang: str, texts: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """How often each word occurs in some texts."""
+    ids, words = _word_ids(texts)
+    hashes = _word_codes(lang, words)[1:].view(np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.bincount(ids, minlength=len(words))[1:])], ["code", "count"])
+
+
+def _hashed_candidates(lang: str, texts: list[bytes], known: np.ndarray, fresh: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often candidates occur in some texts: phrases with both parts ``known``, and one of them ``fresh``."""
+    ids, words = _word_ids(texts)
+    hashes = _word_codes(lang, words)
+    for start in range(0, len(ids), BLOCK):
         block = ids[start : start + BLOCK + LONGEST - 1]
-        codes, whole = word_codes[block], block > 0
-        for size in range(2, LONGEST + 1):
+        codes, whole = hashes[block], block > 0
+        for _ in range(2, LONGEST + 1):
             held = whole & _holds(known, codes)
             new = held & _holds(fresh, codes)
             asked = held[:-1] & held[1:] & (new[:-1] | new[1:])
-            codes, whole = codes[:-1] * _FACTOR + word_codes[block[size - 1 :]], whole[:-1] & whole[1:]
-            places = np.flatnonzero(asked[:BLOCK])
+            codes, whole = _longer(codes, hashes[block]), whole[:-1] & whole[1:]
+            found, counts = np.unique(codes[:BLOCK][asked[:BLOCK]], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["code", "count"])
+
+
+def _words_and_candidates(lang: str, texts: list[bytes], known: np.ndarray, fresh: np.ndarray) -> Iterator[pa.RecordBatch]:
+    yield from _counted_words(lang, texts)
+    yield from _hashed_candidates(lang, texts, known, fresh)
+
+
+def _named_candidates(lang: str, texts: list[bytes], known: np.ndarray, fresh: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often phrases occur in some texts: all ``known`` ones, and those that contain a ``fresh`` one and may be frequent."""
+    ids, words = _word_ids(texts)
+    hashes, words = _word_codes(lang, words), pa.array(words, pa.binary())
+
+    def batch(parts: list[np.ndarray], counts: np.ndarray) -> pa.RecordBatch:
+        phrase = pc.binary_join_element_wise(*[words.take(pa.array(part)) for part in parts], b" ").cast(pa.string())
+        same = pa.array([lang]).take(pa.array(np.zeros(len(counts), np.int32)))
+        return pa.RecordBatch.from_arrays([same, phrase, pa.array(np.full(len(counts), len(parts), np.int32)), pa.array(counts)], schema=_NAMED)
+
+    yield pa.RecordBatch.from_pylist([{"lang": lang, "phrase": "", "words": 0, "count": int((ids > 0).sum())}], _NAMED)
+    for start in range(0, len(ids), BLOCK):
+        block = ids[start : start + BLOCK + LONGEST - 1]
+        codes, whole = hashes[block], block > 0
+        asked = np.zeros(len(block), dtype=bool)
+        for size in range(1, LONGEST + 1):
+            held = whole & (asked | _holds(known, codes))
+            places = np.flatnonzero(held[:BLOCK])
             if len(places):
                 places = places[np.argsort(codes[places], kind="stable")]
                 parts = [block[places + k] for k in range(size)]
                 # Equal neighbours are one phrase. Different phrases with equal hashes stay apart.
                 edges = np.r_[True, np.any([part[1:] != part[:-1] for part in parts], axis=0), True].nonzero()[0]
-                firsts = edges[:-1]
-                yield batch(size, [part[firsts] for part in parts], codes[places[firsts]], np.diff(edges))
+                yield batch([part[edges[:-1]] for part in parts], np.diff(edges))
+            new = held & (asked | _holds(fresh, codes))
+            asked = held[:-1] & held[1:] & (new[:-1] | new[1:])
+            codes, whole = _longer(codes, hashes[block]), whole[:-1] & whole[1:]
 
 
-def _counted(docs: DataFrame, known: DataFrame | None, fresh: DataFrame | None, least: int, first: bool) -> DataFrame:
-    """The phrases with ``least`` occurrences among those whose parts are known, one of them freshly."""
-    context = docs.sparkSession.sparkContext
-    bitmaps = context.broadcast([table if table is None else _bitmap(table) for table in (known, fresh)])
+def _counted(docs: DataFrame, candidates: Callable, schema: str, least: int, *sets: DataFrame) -> DataFrame:
+    """The ``candidates``, given what the ``sets`` of hashes hold, with at least ``least`` occurrences."""
+    known = docs.sparkSession.sparkContext.broadcast([_bitmap(table) for table in sets])
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, list[bytes]] = defaultdict(list)
@@ -125,31 +159,23 @@ def _counted(docs: DataFrame, known: DataFrame | None, fresh: DataFrame | None,
                 size += len(text)
                 if size >= CHUNK:
                     for key in list(held):
-                        yield from _candidates(key, held.pop(key), *bitmaps.value, first)
+                        yield from candidates(key, held.pop(key), *known.value)
                     size = 0
         for key, texts in held.items():
-            yield from _candidates(key, texts, *bitmaps.value, first)
+            yield from candidates(key, texts, *known.value)
 
-    found = docs.select("lang", "text").mapInArrow(work, "lang string, phrase string, words int, code long, count long")
-    found = found.groupBy("lang", "phrase", "words", "code").agg(F.sum("count").alias("count"))
+    found = docs.select("lang", "text").mapInArrow(work, f"{schema}, count long")
+    found = found.groupBy(*[column for column in found.columns if column != "count"]).agg(F.sum("count").alias("count"))
     return stored(found.where(F.col("count") >= least), "counted-phrases")
 
 
-def _frequent(docs: DataFrame, least: int, proposed: DataFrame | None = None) -> DataFrame:
-    """All phrases that occur ``least`` times in ``docs`` (lang and text, binary), counted exactly.
-
-    Without ``proposed`` phrases, each pass finds those that are a word longer.
-    """
-    found, known, fresh = None, proposed, proposed
-    while True:
-        counted = _counted(docs, known, fresh, least, first=found is None)
-        # A phrase that was counted twice has the same count.
-        found = counted if found is None else found.unionByName(counted).distinct()
-        fresh = counted.where(F.col("words").between(1, LONGEST - 1))
-        fresh = stored(fresh if known is None else fresh.join(known, ["lang", "phrase"], "left_anti"), "border-phrases")
-        if fresh.isEmpty():
-            return stored(found, "frequent-phrases")
-        known = fresh if known is None else known.unionByName(fresh)
+def _sample_phrases(sample: DataFrame, least: int) -> DataFrame:
+    """Hashes of the phrases with at least ``least`` occurrences in a sample. Each pass finds those a word longer."""
+    known = fresh = _counted(sample, _counted_words, "code long", least)
+    for _ in range(2, LONGEST):
+        fresh = _counted(sample, _hashed_candidates, "code long", least, known, fresh)
+        known = known.unionByName(fresh)
+    return stored(known.select("code").distinct(), "proposed-phrases")
 
 
 def frequent_phrases(docs: DataFrame, least: int = FREQUENT, sample: int = SAMPLE) -> DataFrame:
@@ -160,14 +186,16 @@ def frequent_phrases(docs: DataFrame, least: int = FREQUENT, sample: int = SAMPL
     spaces and tabs, with A-Z lower-cased. No phrase goes across pieces. Null
     texts have no words; documents without a language form one called ``und``.
     Repeated rows count as often as they occur. Returns lang, phrase, words
-    (its length), code (a hash) and count. The empty phrase has the number of
+    (its length) and count. The empty phrase has the number of
     all words.
     """
     text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
     texts = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), text)
     chosen = stored(texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(sample)) == 0), "phrase-sample")
-    proposed = _frequent(chosen, max(1, least // (2 * sample))).where("words > 0")
-    return _frequent(texts, least, proposed)
+    proposed = _sample_phrases(chosen, max(1, int(LOWERED * least / sample)))
+    known = _counted(texts, _words_and_candidates, "code long", least, proposed, proposed)
+    border = stored(known.join(proposed, "code", "left_anti"), "border-phrases")
+    return _counted(texts, _named_candidates, "lang string, phrase string, words int", least, known, border)
 
 
 def collocations(docs: DataFrame, least: int = FREQUENT, top: int = TOP, sample: int = SAMPLE) -> DataFrame:
