@@ -30,7 +30,7 @@ def encode_line(line: Column) -> Column:
 # One JSON string literal and nothing else, JSON white space allowed around it.
 # Possessive quantifiers keep the match linear and free of backtracking.
 JSON_STRING_LITERAL = (
-    r'^[\t\n\r ]*+"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"[\t\n\r ]*+$'
+    r'^[\t\n\r ]*+"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"[\t\n\r ]*+\z'
 )
 
 

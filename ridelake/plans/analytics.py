@@ -10,6 +10,7 @@ from ridelake.operators.areas import area_balance
 from ridelake.operators.forecast import hourly_forecast
 from ridelake.operators.profile import column_profile
 from ridelake.operators.rides import drop_incomplete
+from ridelake.operators.shift import value_shift
 from ridelake.plans.marts import CLEAN_ROWS_SQL, FARE_SQL, clean_landing
 from ridelake.schema import RIDE_COLUMNS, ROUTE
 from ridelake.workspace import read_table
@@ -20,6 +21,11 @@ def ride_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return column_profile(read_table(spark, tables_dir, "ride_landing").select(*RIDE_COLUMNS))
 
 
+def ride_value_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each ride value's distribution moved from the month before, to catch swapped columns or changed units."""
+    return value_shift(clean_landing(spark, tables_dir))
+
+
 def _complete_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed rides without NULLs. Repeats stay: they don't change a distinct count."""
     return drop_incomplete(read_table(spark, tables_dir, "ride_landing").select(*RIDE_COLUMNS))

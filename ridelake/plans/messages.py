@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions.rides import calendar_keys
-from ridelake.operators import feed
+from ridelake.operators import feed, history
 from ridelake.operators.messages import cast_payload, decode_messages, encode_messages, filter_topic
 from ridelake.operators.quarantine import rejected_records
 from ridelake.operators.rides import parse_rides
 from ridelake.schema import CALENDAR_KEYS, DEFAULT_TOPIC, RAW_FIELDS
 from ridelake.sources.lines import scan_lines
 from ridelake.sources.topics import TopicSink
+from ridelake.streaming.ingest import parse_records
 from ridelake.workspace import job_folder, read_table
 
 
@@ -77,6 +78,14 @@ def late_rides_by_month(
     return feed.late_rides_by_month(filter_topic(_messages(spark, tables_dir), list(topics)))
 
 
+def month_mart_history(
+    spark: SparkSession, tables_dir: str, topics: Iterable[str] = (DEFAULT_TOPIC, "transactions_backfill")
+) -> DataFrame:
+    """Each pickup month's rides and fares as they stood after every month in which rides of it arrived."""
+    records = filter_topic(_messages(spark, tables_dir), list(topics))
+    return history.month_mart_history(parse_records(records, keep=["timestamp"]))
+
+
 def quarantine_rejected_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides-topic records that yield no clean row, written to their own dataset with the reason."""
     rejected = rejected_records(filter_topic(_messages(spark, tables_dir)))

@@ -21,7 +21,7 @@ from ridelake.operators.rides import clean_rides
 from ridelake.plans.ingest import ride_messages_source
 from ridelake.plans.streams import drain_topics
 from ridelake.schema import DEFAULT_TOPIC, MONTH, REPORT_SCHEMA, RIDE_TABLE, ROUTE
-from ridelake.sources.tables import register_table, write_partitioned
+from ridelake.sources.tables import new_version, register_table, switch_datasets, write_partitioned
 from ridelake.sources.topics import TopicSource
 from ridelake.workspace import job_folder, read_table, stored
 
@@ -47,20 +47,24 @@ def publish_all(snapshot: DataFrame, snapshot_path: str, targets: PublishTargets
     The clean table is the snapshot's own files, so publishing it copies
     nothing. The snapshot is aggregated once, at the finest mart grain, into a
     cube of exact fare sums and counts under ``work``; the five marts roll up
-    from that cube, so only one aggregation reads the whole snapshot. Each
-    mart replaces its whole dataset.
+    from that cube, so only one aggregation reads the whole snapshot. Table and
+    marts change over once all marts are written, so a failed write leaves the
+    old ones.
     """
-    register_table(snapshot.sparkSession, targets.table_name, snapshot_path)
     finest = M.GRAINS["taxi_ride_local_per_hour"]
     cube_path = f"{work}/cube-{uuid.uuid4().hex}"
     M.fare_cube(snapshot, finest).write.mode("errorifexists").parquet(cube_path)
     cube = snapshot.sparkSession.read.parquet(cube_path)
-    for name in MART_NAMES:
-        write_partitioned(M.rollup(cube, M.GRAINS[name]), f"{targets.marts_root}/{M.DATASETS[name]}")
     route_month = M.rollup(cube, M.GRAINS["taxi_ride_local"]).select(*MONTH, *ROUTE, "total_ride")
-    write_partitioned(
-        M.rank_counts(route_month, MONTH), f"{targets.marts_root}/{M.DATASETS['taxi_ride_local_ranking']}"
-    )
+    marts = {name: M.rollup(cube, M.GRAINS[name]) for name in MART_NAMES}
+    marts["taxi_ride_local_ranking"] = M.rank_counts(route_month, MONTH)
+    versions = {}
+    for name, mart in marts.items():
+        path = f"{targets.marts_root}/{M.DATASETS[name]}"
+        versions[path] = new_version(path)
+        write_partitioned(mart, versions[path])
+    register_table(snapshot.sparkSession, targets.table_name, snapshot_path)
+    switch_datasets(snapshot.sparkSession, versions)
 
 
 def gate(

@@ -71,19 +71,45 @@ def write_partitioned(
     """Write ``df`` as Parquet in ``partition_by`` directories under ``path``.
 
     By default the whole dataset is replaced, so partitions absent from ``df``
-    disappear; with ``dynamic`` only the partitions present in ``df`` are
-    rewritten. The rebalance hint lets adaptive execution split a large
-    partition value over several writers and merge small ones, instead of
-    sending each month to a single task.
+    disappear. The new one is complete before it takes the place of the old one
+    (see :func:`switch_datasets`), so a failed write changes nothing. With
+    ``dynamic`` only the partitions present in ``df`` are rewritten. The
+    rebalance hint lets adaptive execution split a large partition value over
+    several writers and merge small ones, instead of sending each month to a
+    single task.
     """
+    folder = path if dynamic else new_version(path)
     (
         df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
+        .write.mode("overwrite" if dynamic else "errorifexists")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*partition_by)
-        .parquet(path)
+        .parquet(folder)
     )
+    if not dynamic:
+        switch_datasets(df.sparkSession, {path: folder})
+
+
+def new_version(path: str) -> str:
+    """A new folder beside ``path`` for the dataset that is to replace it."""
+    return f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+
+
+def switch_datasets(spark: SparkSession, versions: dict[str, str]) -> None:
+    """Put complete datasets, given by the path that each is to have, in the place of the old ones.
+
+    Only folder names change. The replaced dataset stays beside the new one,
+    with ``.old-`` and an id in its name, until the caller drops it.
+    """
+    for path, folder in versions.items():
+        old, new = (spark._jvm.org.apache.hadoop.fs.Path(name) for name in (path.rstrip("/"), folder))
+        store = new.getFileSystem(spark._jsc.hadoopConfiguration())
+        if store.exists(old) and not store.rename(old, old.suffix(f".old-{uuid.uuid4().hex}")):
+            raise OSError(f"can't set {path} aside")
+        if not store.rename(new, old):
+            raise OSError(f"can't rename {folder} to {path}")
+        spark.catalog.refreshByPath(path)
 
 
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
