@@ -13,30 +13,31 @@ from ridelake.workspace import stored
 MIN_SITES = 8
 #: Size of a sketch (2 to this power registers), and how many standard errors count as near the threshold.
 SKETCH_BITS, NEAR = 8, 4
+#: Bytes of removed line numbers that may be broadcast, and what one document takes of them beside its numbers.
+BROADCAST_BYTES, ROW_BYTES = 64 * 1024 * 1024, 64
 
 
 def cross_site_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """The line hashes (columns h1 and h2) found on at least ``min_sites`` different sites.
 
     ``lines`` (stored) has h1, h2 and site. A line is counted by a HyperLogLog
-    sketch of its sites; sketches merge as Spark aggregates, so a line that
-    occurs everywhere is never gathered in one task. Where the estimate lies so
-    close to the threshold that the sketch cannot tell, sites are counted exactly.
+    sketch of its sites. Every task sketches its own rows first and only the
+    sketches are merged, so a line that occurs everywhere is never gathered in
+    one task. Where the estimate lies so close to the threshold that the sketch
+    cannot tell, sites are counted exactly.
     """
     line = ["h1", "h2"]
-    # A line that occurs fewer times than that cannot be on enough sites.
-    often = stored(lines.groupBy(*line).count().where(F.col("count") >= min_sites).select(*line), "frequent-lines")
-    sites = stored(
-        lines.join(often, line)
-        .groupBy(*line)
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")),
-        "line-sites",
-    )
+    sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites")
     error = NEAR * 1.04 / 2 ** (SKETCH_BITS / 2)
     low, high = min_sites * (1 - error), min_sites * (1 + error)
-    near = stored(sites.where(F.col("sites").between(low, high)).select(*line), "near-threshold-lines")
-    exact = lines.join(near, line).select(*line, "site").distinct().groupBy(*line).count()
-    return sites.where(F.col("sites") > high).select(*line).unionByName(
+    counted = lines.groupBy(*line).agg(F.count(F.lit(1)).alias("places"), sites)
+    # A line that occurs fewer times than that cannot be on enough sites.
+    counted = stored(counted.where((F.col("places") >= min_sites) & (F.col("sites") >= low)), "line-sites")
+    near = counted.where(F.col("sites") <= high).select(*line)
+    # Stored before it is counted: a join alone can be split where one line has most rows.
+    places = stored(lines.select(*line, "site").join(near, line, "left_semi"), "near-threshold-lines")
+    exact = places.distinct().groupBy(*line).count()
+    return counted.where(F.col("sites") > high).select(*line).unionByName(
         exact.where(F.col("count") >= min_sites).select(*line)
     )
 
@@ -72,7 +73,9 @@ def remove_cross_site_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> Data
         "removed-lines",
     )
     joined = docs.join(
-        lookup(removed), F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")), "left"
+        lookup(removed, BROADCAST_BYTES, weight=F.size("removed") * 4 + ROW_BYTES),
+        F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_hash")),
+        "left",
     )
     kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("removed"))
     cleaned = F.array_join(F.transform(kept, lambda at: F.get(split, at)), "\n")

@@ -32,7 +32,7 @@ def broadcast_blocks(table: DataFrame, key: Column, limit: int = BROADCAST_ROWS)
 def lookup(table: DataFrame, limit: int = BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
     """``table`` (stored) for a join with whole texts: broadcast up to ``limit`` rows, so that the texts stay in place.
 
-    ``weight`` says for how many rows each one counts, where rows hold arrays.
+    ``weight`` says how much of the limit each row takes, where rows hold arrays.
     A larger table is left to an ordinary shuffle join.
     """
     if weight is None:
