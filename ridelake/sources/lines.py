@@ -5,8 +5,8 @@ one task, in file order. A line's number is therefore the number of lines in
 the earlier blocks of its file plus its place inside its own block, read from
 the row id Spark generates while scanning. Only a table with one row per block
 (input bytes / ``spark.sql.files.maxPartitionBytes`` rows) is aggregated; it is
-joined back to the lines, which adaptive execution turns into a broadcast
-while that table is small.
+joined back to the lines. Up to ``BROADCAST_BLOCKS`` rows it is broadcast, so that
+the text itself stays in place.
 
 Lines are split at ``\\n`` only, so a carriage return before the newline stays
 in the line. A file that ends with ``\\n`` has one more, empty, last line,
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
+#: Rows of the block table (a path and three numbers each) that may be broadcast.
+BROADCAST_BLOCKS = 250_000
+
 
 def _file_path():
     """The path of the file read, as it is spelled in storage. Only ``%XX`` is an escape there, ``+`` is not."""
@@ -56,8 +59,19 @@ def relative_name(file_path, folder: str):
     return F.regexp_extract(file_path, "^.*?" + re.escape(base) + "/(.*)$", 1)
 
 
-def number_lines(raw: DataFrame) -> DataFrame:
-    """``file_path``, ``line_no``, ``line`` from rows of :func:`with_block_columns`."""
+def most_blocks(raw: DataFrame) -> int:
+    """At least as many as the blocks that a scan of text files has, told from its plan without reading anything.
+
+    A task reads one full block or several small ones, each of which ends its file.
+    """
+    return len(raw.inputFiles()) + raw.rdd.getNumPartitions()
+
+
+def number_lines(raw: DataFrame, few_blocks: bool = False) -> DataFrame:
+    """``file_path``, ``line_no``, ``line`` from rows of :func:`with_block_columns`.
+
+    With ``few_blocks`` the table of blocks is broadcast.
+    """
     blocks = raw.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_id").alias("_first_id"),
@@ -74,7 +88,8 @@ def number_lines(raw: DataFrame) -> DataFrame:
         "_size",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
     )
-    numbered = raw.join(blocks.select("file_path", "block_start", "_first_id", "_before"), on=["file_path", "block_start"])
+    starts = blocks.select("file_path", "block_start", "_first_id", "_before")
+    numbered = raw.join(F.broadcast(starts) if few_blocks else starts, on=["file_path", "block_start"])
     lines = numbered.select(
         "file_path",
         (F.col("_before") + (F.col("_id") - F.col("_first_id")) + 1).cast("long").alias("line_no"),
@@ -98,5 +113,6 @@ def scan_lines(spark: SparkSession, folder: str, file_glob: str | None = None) -
 
     The header is an ordinary line; nothing is split, trimmed or typed.
     """
-    numbered = number_lines(raw_lines(spark, folder, file_glob))
+    raw = raw_lines(spark, folder, file_glob)
+    numbered = number_lines(raw, few_blocks=most_blocks(raw) <= BROADCAST_BLOCKS)
     return numbered.select(relative_name(F.col("file_path"), folder).alias("file_name"), "line_no", "line")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.operators import marts as M
 from ridelake.schema import MONTH, mart_schema
-from ridelake.sources.lines import scan_lines
+from ridelake.sources.lines import most_blocks, raw_lines, scan_lines
 from ridelake.sources.tables import read_dataset, write_partitioned
 from ridelake.sources.topics import TopicSink, TopicSource
 
@@ -55,12 +55,23 @@ def test_scan_lines_across_many_blocks(spark, scratch):
     try:
         df = scan_lines(spark, scratch)
         got = sorted(tuple(r) for r in df.collect())
+        raw = raw_lines(spark, scratch)
+        assert raw.select("file_path", "block_start").distinct().count() <= most_blocks(raw)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = sorted((n, i + 1, line) for n, lines in FILES_BIG.items() for i, line in enumerate(lines))
     assert got == want
 
 
+def test_numbering_lines_leaves_the_text_in_place(spark, scratch):
+    with open(os.path.join(scratch, "a.csv"), "w") as file:
+        file.write("one\ntwo")
+    plan = scan_lines(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    exchanges = [row for row in plan.splitlines() if "Exchange" in row]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert all("hashpartitioning(file_path" in row or "Broadcast" in row for row in exchanges)
+
+
 def test_kafka_reader_options():
     src = TopicSource.kafka("broker:9092", minPartitions="12", maxOffsetsPerTrigger="1000")
     opts = src.reader_options(["transactions", "transactions_backfill"], streaming=True)
