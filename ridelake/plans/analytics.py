@@ -9,6 +9,7 @@ from ridelake.operators import models, sketches
 from ridelake.operators.areas import area_balance
 from ridelake.operators.forecast import hourly_forecast
 from ridelake.operators.profile import column_profile
+from ridelake.operators.release import anonymous_groups, rides_with_places
 from ridelake.operators.rides import drop_incomplete
 from ridelake.operators.shift import value_shift
 from ridelake.plans.marts import CLEAN_ROWS_SQL, FARE_SQL, clean_landing
@@ -68,6 +69,11 @@ def area_ride_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return area_balance(clean_landing(spark, tables_dir))
 
 
+def anonymous_ride_release(spark: SparkSession, tables_dir: str, least: int = 10) -> DataFrame:
+    """Ride figures for release outside the company: every row stands for at least ``least`` rides."""
+    return anonymous_groups(rides_with_places(clean_landing(spark, tables_dir)), least)
+
+
 def hourly_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast rides per hour next to the actual ones, over the last four weeks."""
     return hourly_forecast(clean_landing(spark, tables_dir))

@@ -41,26 +41,33 @@ class PublishTargets:
         return PublishTargets(f"{root}/analytics", table_name)
 
 
-def publish_all(snapshot: DataFrame, snapshot_path: str, targets: PublishTargets, work: str) -> None:
-    """Register the stored snapshot as the clean table and write the five marts from it.
+def marts_of(clean: DataFrame, work: str) -> dict[str, DataFrame]:
+    """The five marts of stored clean rides, by the names of their datasets.
 
-    The clean table is the snapshot's own files, so publishing it copies
-    nothing. The snapshot is aggregated once, at the finest mart grain, into a
-    cube of exact fare sums and counts under ``work``; the five marts roll up
-    from that cube, so only one aggregation reads the whole snapshot. Table and
-    marts change over once all marts are written, so a failed write leaves the
-    old ones.
+    The rides are aggregated once, at the finest mart grain, into a cube of
+    exact fare sums and counts under ``work``. All marts roll up from that
+    cube, so only one aggregation reads every ride.
     """
     finest = M.GRAINS["taxi_ride_local_per_hour"]
     cube_path = f"{work}/cube-{uuid.uuid4().hex}"
-    M.fare_cube(snapshot, finest).write.mode("errorifexists").parquet(cube_path)
-    cube = snapshot.sparkSession.read.parquet(cube_path)
+    M.fare_cube(clean, finest).write.mode("errorifexists").parquet(cube_path)
+    cube = clean.sparkSession.read.parquet(cube_path)
     route_month = M.rollup(cube, M.GRAINS["taxi_ride_local"]).select(*MONTH, *ROUTE, "total_ride")
     marts = {name: M.rollup(cube, M.GRAINS[name]) for name in MART_NAMES}
     marts["taxi_ride_local_ranking"] = M.rank_counts(route_month, MONTH)
+    return {M.DATASETS[name]: mart for name, mart in marts.items()}
+
+
+def publish_all(snapshot: DataFrame, snapshot_path: str, targets: PublishTargets, work: str) -> None:
+    """Register the stored snapshot as the clean table and write the five marts from it.
+
+    The clean table is the snapshot's own files, so publishing it copies
+    nothing. Table and marts change over once all marts are written, so a failed
+    write leaves the old ones.
+    """
     versions = {}
-    for name, mart in marts.items():
-        path = f"{targets.marts_root}/{M.DATASETS[name]}"
+    for name, mart in marts_of(snapshot, work).items():
+        path = f"{targets.marts_root}/{name}"
         versions[path] = new_version(path)
         write_partitioned(mart, versions[path])
     register_table(snapshot.sparkSession, targets.table_name, snapshot_path)

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.schema import MONTH
+from ridelake.schema import MONTH, string_schema
 
 # Upper bound on rows per output file, so a large month is split into files.
 MAX_RECORDS_PER_FILE = 5_000_000
 
+MONTH_SCHEMA = string_schema(MONTH)
+
 
 def save_table(df: DataFrame, name: str, path: str) -> None:
     """Replace catalog table ``name`` with ``df``, stored as Parquet under ``path``.
@@ -22,7 +24,8 @@ def save_table(df: DataFrame, name: str, path: str) -> None:
     change over to it. Readers always find the old or the new table, a failed
     write leaves the old one, and leftover files at ``path`` do no harm.
     """
-    if df.sparkSession.catalog.tableExists(name) and df.sparkSession.table(name).columns != df.columns:
+    # The order may differ: a table by month has its month keys last.
+    if df.sparkSession.catalog.tableExists(name) and sorted(df.sparkSession.table(name).columns) != sorted(df.columns):
         raise ValueError(f"table {name} exists with other columns")
     folder = f"{path.rstrip('/')}/rows-{uuid.uuid4().hex}"
     df.write.parquet(folder)
@@ -47,9 +50,14 @@ def register_table(spark: SparkSession, name: str, path: str) -> None:
     """Make catalog table ``name`` read the Parquet files already at ``path``.
 
     Nothing is copied. An existing table is pointed at the new location in one
-    catalog change, so readers see the old or the new rows, never a mix.
+    catalog change, so readers see the old or the new rows, never a mix. Only a
+    table that was stored by month has to be created anew.
     """
-    if spark.catalog.tableExists(name):
+    exists = spark.catalog.tableExists(name)
+    if exists and any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.sql(f"DROP TABLE {name}")
+        exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
         spark.catalog.refreshTable(name)
     else:
@@ -112,6 +120,36 @@ def switch_datasets(spark: SparkSession, versions: dict[str, str]) -> None:
         spark.catalog.refreshByPath(path)
 
 
+def switch_months(spark: SparkSession, path: str, folder: str, months: DataFrame) -> None:
+    """Put the months of the dataset ``folder`` in the place of ``months`` in the dataset at ``path``.
+
+    Months that ``folder`` lacks are gone afterwards, and files of other months
+    stay as they are. Only folder names change. The replaced files are kept in a
+    folder of ``path`` that readers skip, as its name starts with a dot.
+    """
+    if months.isEmpty():
+        return
+    first, last = months.agg(F.min(MONTH[1]), F.max(MONTH[1])).first()
+    old = text_months(spark.read.schema(MONTH_SCHEMA).parquet(path).select(*MONTH, "_metadata.file_path"))
+    old = old.where(F.col(MONTH[1]).between(first, last))
+    place = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
+    # pickup_year=.../pickup_year_month=..., as the folders are spelled in storage
+    place = F.regexp_extract(place, r"([^/]+/[^/]+)/[^/]+$", 1).alias("place")
+    # One name a month reaches Spark's driver, which has to rename them.
+    places = [row.place for row in old.join(months, list(MONTH), "left_semi").select(place).distinct().collect()]
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    store = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    aside = f"{path.rstrip('/')}/.replaced-{uuid.uuid4().hex}"
+    for name in places:
+        current, kept, new = (hadoop.Path(f"{root.rstrip('/')}/{name}") for root in (path, aside, folder))
+        store.mkdirs(kept.getParent())
+        if not store.rename(current, kept):
+            raise OSError(f"can't set {current} aside")
+        if store.exists(new) and not store.rename(new, current):
+            raise OSError(f"can't rename {new} to {current}")
+    spark.catalog.refreshByPath(path)
+
+
 def read_dataset(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a (partitioned) Parquet dataset with an explicit schema.
 
