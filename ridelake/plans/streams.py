@@ -11,14 +11,14 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.plans.ingest import CONSUME_RIDE_TOPIC_SQL, LANDED_SCHEMA, TOPIC_RIDES_SQL, ride_messages_source
+from ridelake.plans.ingest import CONSUME_RIDE_TOPIC_SQL, LANDED_SCHEMA, ride_messages_source
 from ridelake.plans.marts import mart_sql
-from ridelake.schema import DEFAULT_TOPIC, MEMORY_TABLE, MONTH, RIDE_COLUMNS, RIDE_SCHEMA, mart_schema
+from ridelake.schema import DEFAULT_TOPIC, MONTH, RIDE_SCHEMA, mart_schema
 from ridelake.sources.tables import read_dataset
 from ridelake.sources.topics import SOURCE_COLUMNS, TopicSource
 from ridelake.streaming import stateful
 from ridelake.streaming.feed import LATE_BATCH_SCHEMA, watch_late_records
-from ridelake.streaming.ingest import POSITION, drain, land, memory_table, parse_records, read_landed, snapshot
+from ridelake.streaming.ingest import POSITION, drain, land, parse_records, read_landed, snapshot
 from ridelake.streaming.quality import validate_batches
 from ridelake.workspace import job_folder, read_table
 
@@ -54,13 +54,6 @@ def stream_parse(spark: SparkSession, tables_dir: str, source: TopicSource | Non
     return read_landed(spark, f"{work}/landing", LANDED_SCHEMA)
 
 
-def stream_memory_sink(spark: SparkSession, tables_dir: str, name: str = MEMORY_TABLE) -> DataFrame:
-    """Append the parsed stream to in-memory table ``name``; return that table once drained."""
-    query = memory_table(parse_records(ride_messages_source(tables_dir).stream(spark)), name)
-    drain(query)
-    return spark.table(name)
-
-
 def stream_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the rides topic into a landing sink, then clean what landed as one batch."""
     work = job_folder(spark, "stream_snapshot")
@@ -138,5 +131,4 @@ def drain_topics(spark: SparkSession, source: TopicSource, work: str, topics: It
 STREAM_SOURCE_SQL = (
     'SELECT topic, "partition", "offset", "timestamp", value FROM ride_messages WHERE topic IN (\'transactions\')'
 )
-STREAM_MEMORY_SINK_SQL = f"SELECT {', '.join(RIDE_COLUMNS)} FROM ({TOPIC_RIDES_SQL})"
 STREAM_RIDES_PER_MONTH_SQL = mart_sql(CONSUME_RIDE_TOPIC_SQL, MONTH)

@@ -46,7 +46,6 @@ METRIC_COLUMNS: tuple[str, ...] = ("total_ride", "average_fare_amount", "total_f
 
 DEFAULT_TOPIC = "transactions"
 RIDE_TABLE = "TAXI_TRANSACTIONS"
-MEMORY_TABLE = "TransactionTable"
 
 
 def string_schema(columns) -> T.StructType:

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.messages import with_line
 from ridelake.operators.rides import clean_rides, ride_rows
-from ridelake.schema import MEMORY_TABLE, RIDE_COLUMNS
 
 POSITION = ("partition", "offset")
 
@@ -60,22 +59,6 @@ def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def memory_table(parsed: DataFrame, name: str = MEMORY_TABLE) -> StreamingQuery:
-    """Append the 13 ride columns to an in-memory table ``name`` that SQL can query.
-
-    For inspection only: the table lives in the driver and is not recoverable,
-    so publishing jobs always read a file sink instead.
-    """
-    return (
-        parsed.select(*RIDE_COLUMNS)
-        .writeStream.format("memory")
-        .queryName(name)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
 def snapshot(landed: DataFrame) -> DataFrame:
     """The clean batch snapshot of landed rows: complete rows, each distinct row once."""
     return clean_rides(landed)
