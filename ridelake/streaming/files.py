@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridelake.operators.rides import ride_rows
 from ridelake.schema import RIDE_COLUMNS
-from ridelake.sources.lines import number_lines, relative_name
+from ridelake.sources.lines import BROADCAST_BLOCKS, number_lines, relative_name
 
 FILE_ROWS_SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{c} string" for c in RIDE_COLUMNS)
 
@@ -49,7 +49,9 @@ def ingest_files(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         raw = batch.withColumn("_id", F.monotonically_increasing_id()).persist()
         try:
-            numbered = number_lines(raw)
+            # Left to choose, Spark may broadcast the text, as a batch of it is small too.
+            blocks = raw.select("file_path", "block_start").distinct().count()
+            numbered = number_lines(raw, few_blocks=blocks <= BROADCAST_BLOCKS)
             rows = ride_rows(numbered.select(relative_name(F.col("file_path"), folder).alias("file_name"), "line_no", "line"), keep=["file_name", "line_no"])
             (
                 rows.withColumn("batch_id", F.lit(batch_id))

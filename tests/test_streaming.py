@@ -348,3 +348,32 @@ def test_late_records_per_batch_add_up_to_the_batch_totals(spark, sf01, scratch)
     assert sum(b.records for b in batches) == sum(m.records for m in months)
     assert sum(b.late_records for b in batches) == sum(m.late_records for m in months)
     assert max(b.max_delay_hours for b in batches) == max(m.max_delay_hours for m in months)
+
+
+def test_file_stream_keeps_the_text_of_a_batch_in_place(spark, scratch, monkeypatch):
+    from ridelake.streaming import files
+    from ridelake.streaming.ingest import drain
+
+    plans = []
+
+    def number_lines(raw, **options):
+        numbered = files_number_lines(raw, **options)
+        plans.append(numbered._jdf.queryExecution().executedPlan().toString())
+        return numbered
+
+    files_number_lines = files.number_lines
+    monkeypatch.setattr(files, "number_lines", number_lines)
+    folder, out, ckpt = (os.path.join(scratch, d) for d in ("in", "rows", "ckpt"))
+    os.makedirs(folder)
+    for i in range(2):
+        with open(os.path.join(folder, f"t-{i}.csv"), "w", encoding="utf-8") as fh:
+            fh.write(f"k{i},1.5\nk{i},2.5")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drain(files.ingest_files(spark, folder, out, ckpt, max_files_per_trigger=1))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 2
+    assert all("BroadcastHashJoin" in plan and "SortMergeJoin" not in plan for plan in plans)
+    assert files.read_file_rows(spark, out).count() == 4
