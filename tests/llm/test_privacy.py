@@ -82,6 +82,22 @@ def test_terms_that_disclose_a_value_are_masked(spark):
     assert all(not got[i].spans for i in range(56, 257)) and got[256].clean_text == "Zanzibar room12"
 
 
+def test_terms_far_from_a_value_are_judged_too(spark):
+    pick = random.Random(4)
+
+    def filler(size):
+        return " ".join(pick.choice(WORDS) for _ in range(size))
+
+    # Made-up addresses. Telling words stand far from the values; words cut by a value are none.
+    told = [f"Zanzibar {filler(80)} +1 (202) 555-0100x v10.20.30.40 {filler(2000)} Quagga7" for _ in range(5)]
+    got = found(spark, [*told, *(filler(60) for _ in range(200)), *(f"quagga{i} {filler(9)}" for i in range(10, 20))])
+    for i, text in enumerate(told):
+        terms = [text[a:b] for kind, a, b, _ in got[i].spans if kind == "term"]
+        assert terms == ["Zanzibar", "Quagga7"]
+        assert "Zanzibar" not in got[i].clean_text and "Quagga" not in got[i].clean_text
+    assert all(not got[i].spans for i in range(5, 215))
+
+
 def test_no_documents(spark):
     assert found(spark, []) == {}
 
