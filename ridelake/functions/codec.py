@@ -34,6 +34,15 @@ JSON_STRING_LITERAL = (
 )
 
 
+# The payload of a line of printable ASCII without quotes or backslashes: the line stands in it as it is.
+PLAIN_PAYLOAD = r'^"\\"[ !#-\[\]-~]*+\\\\n\\""\z'
+
+
+def plain_line(text: Column) -> Column:
+    """The line in a payload that has nothing to unescape but its newline, NULL for any other payload."""
+    return F.when(text.rlike(PLAIN_PAYLOAD), text.substr(F.lit(4), F.length(text) - 9))
+
+
 def json_string_content(text: Column) -> Column:
     """Content of ``text`` when it is exactly one JSON string literal, else NULL.
 
@@ -58,11 +67,13 @@ def decode_steps(value_text: str, line: str) -> list[tuple[str, Column]]:
     JSON string literal; the line is the inner content minus one trailing
     newline, and anything else decodes to NULL. Each step reads the column the
     previous one made, so when the steps are applied as successive
-    projections every stage is evaluated once per row.
+    projections every stage is evaluated once per row. Most ride lines are
+    plain text and are cut out of the payload; only the others are parsed.
     """
-    outer, inner = f"_{line}_outer", f"_{line}_inner"
+    plain, outer, inner = f"_{line}_plain", f"_{line}_outer", f"_{line}_inner"
     return [
-        (outer, json_string_content(F.col(value_text))),
+        (plain, plain_line(F.col(value_text))),
+        (outer, F.when(F.col(plain).isNull(), json_string_content(F.col(value_text)))),
         (inner, json_string_content(F.col(outer))),
-        (line, strip_one_newline(F.col(inner))),
+        (line, F.coalesce(F.col(plain), strip_one_newline(F.col(inner)))),
     ]

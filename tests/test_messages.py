@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from ridelake.functions.codec import encode_line
+from ridelake.functions.codec import encode_line, plain_line
 from ridelake.operators.messages import with_line
 from ridelake.operators.quarantine import rejected_records
 from ridelake.plans import messages as P
@@ -63,6 +63,21 @@ def test_decode_reads_python_encoding(spark):
     assert got == LINES
 
 
+def test_plain_and_escaped_payloads_decode_alike(spark):
+    # Made-up payloads at the edge between lines that are cut out and lines that are parsed.
+    lines = ["", " ", "~[]!#", "a,b\x7f", "a,é", "a\n", "n", 'a"', "a\\", "a\\n", "a\r"]
+    texts = [json.dumps(json.dumps(x + "\n")) for x in lines]
+    texts += [f" {texts[2]}\n", json.dumps(json.dumps("no newline")), json.dumps(json.dumps("a\n") + " ")]
+    df = spark.createDataFrame([(t.encode("utf-8"),) for t in texts], "value binary")
+    assert [r.line for r in with_line(df).collect()] == [json.loads(json.loads(t)).removesuffix("\n") for t in texts]
+
+
+def test_plain_line_needs_no_json_parser(spark):
+    payloads = [json.dumps(json.dumps(x + "\n")) for x in (LINES[0], LINES[2])]
+    df = spark.createDataFrame([(p,) for p in payloads], "text string")
+    assert [r[0] for r in df.select(plain_line(F.col("text"))).collect()] == [LINES[0], None]
+
+
 def test_encoded_value_decodes_twice_in_python(spark):
     df = spark.createDataFrame([(x,) for x in LINES], "line string")
     values = [bytes(r.v) for r in df.select(encode_line(F.col("line")).alias("v")).collect()]
